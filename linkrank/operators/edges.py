@@ -86,7 +86,7 @@ def line_kinds(lines: DataFrame) -> DataFrame:
     t = tokens(F.col("value"))
     df = lines.select("line_no", "value", t.alias("_t"))
     n = F.size("_t")
-    t0, t2 = F.col("_t")[0], F.col("_t")[2]
+    t0, t2 = F.get(F.col("_t"), 0), F.get(F.col("_t"), 2)
     first_visible = F.regexp_extract("value", r"(?U)^[\s\x1c-\x1f]*(.)", 1)
     starts_blank = F.col("value").rlike(r"(?U)^[\s\x1c-\x1f]")
     kind = (

@@ -23,12 +23,17 @@ Physical design, for link tables far larger than memory:
   just their ranks. The hot list is capped, so the broadcast has a proven
   size bound; sources beyond the cap stay on the partitioned path.
 * Every round's ranks are checkpointed to the session's checkpoint folder:
-  the plan stays one round deep and a lost executor costs one round.
+  the plan stays one round deep and a lost executor costs one round. The
+  round runs with as many shuffle partitions as the link table has parts and
+  without adaptive re-planning, so the checkpointed ranks keep their hash
+  partitioning by url and the next round's join moves neither side: each
+  round has exactly one shuffle, of partial sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -155,6 +160,23 @@ def rank_step(links: LinkTable, ranks: DataFrame, damping: float = DAMPING,
                        (F.col("total") * F.lit(damping) + F.lit(teleport)).alias("rank"))
 
 
+@contextmanager
+def _round_settings(spark, partitions: int):
+    """Plan a round with ``partitions`` shuffle parts and a fixed plan."""
+    keys = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def materialize(ranks: DataFrame) -> DataFrame:
     """Write ranks to the session's checkpoint folder and cut the lineage."""
     checkpoint_dir(ranks.sparkSession)
@@ -171,10 +193,14 @@ def rank_rounds(
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(k, ranks_k)`` for k from ``start_round`` to ``rounds``, each
     materialised. ``start`` defaults to the initial ranks."""
-    ranks = materialize(start if start is not None else links.initial_ranks())
+    spark = links.cold.sparkSession
+    with _round_settings(spark, links.partitions):
+        first = start if start is not None else links.initial_ranks()
+        ranks = materialize(first.repartition(links.partitions, "url"))
     yield start_round, ranks
     for k in range(start_round + 1, rounds + 1):
-        ranks = materialize(rank_step(links, ranks, damping, teleport))
+        with _round_settings(spark, links.partitions):
+            ranks = materialize(rank_step(links, ranks, damping, teleport))
         yield k, ranks
 
 

@@ -32,12 +32,14 @@ def run_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_files")
 
 
-def link_feed_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/link_feed.parquet"
+def link_feed_path(folder: str) -> tuple[str, str]:
+    """The feed table as a stream source: the folder and the table's file."""
+    return folder.rstrip("/"), "link_feed.parquet"
 
 
-def run_files_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/run_files.parquet"
+def run_files_path(folder: str) -> tuple[str, str]:
+    """The bucket listing as a stream source: the folder and the table's file."""
+    return folder.rstrip("/"), "run_files.parquet"
 
 
 __all__ = ["read_table", "link_lines", "link_feed", "job_submissions", "run_files", "schemas"]
