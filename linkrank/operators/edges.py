@@ -55,8 +55,8 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
-    """Out-link lists per source, repeats kept: ``src, links, out_degree,
-    distinct_out_degree``.
+    """Out-link lists per source, repeats kept and sorted: ``src, links,
+    out_degree, distinct_out_degree``.
 
     Pairs are counted first, so the list is built from one row per distinct
     pair and repeated by its count; the per-source step then handles at most
@@ -64,7 +64,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
     """
     pairs = link_copies(edges)
     return pairs.groupBy("src").agg(
-        F.flatten(F.collect_list(F.array_repeat("dst", F.col("copies").cast("int")))).alias("links"),
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("dst", F.col("copies").cast("int"))))).alias("links"),
         F.sum("copies").alias("out_degree"),
         F.count(F.lit(1)).alias("distinct_out_degree"),
     )

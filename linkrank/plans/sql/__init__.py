@@ -1,16 +1,12 @@
-"""Reference SQL, one file per query, stating in DuckDB's dialect what a
-query returns over the input tables (registered as views by name). Used by
-the tests to check the Spark queries."""
+"""Reference SQL in DuckDB's dialect stating what queries return over the
+input tables (registered as views by name); the tests check the Spark
+queries against it."""
 
 from __future__ import annotations
 
-from importlib import resources
+from .reference import QUERIES
 
 
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
-    out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return out
+    return dict(QUERIES)
