@@ -101,6 +101,9 @@ def prepare_links(
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     if dedup:
         pairs = pairs.select("src", "dst", F.lit(1).cast("long").alias("mult"))
+    # The pair table feeds both the degrees and the link table: keep it so
+    # the dump is read and parsed once.
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     # Degree per source with a partial aggregate; the join back to the pairs
     # is a shuffle join that adaptive execution splits for skewed sources.
     degrees = pairs.groupBy("src").agg(
@@ -134,6 +137,7 @@ def prepare_links(
         hot_sources = hot_sources.select(F.col("src").alias("url"))
     cold = cold.persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
+    pairs.unpersist()
     sources = degrees.select("src")
     return LinkTable(cold, hot, hot_sources, sources, n, dedup)
 
