@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linkrank.operators.rank import pagerank
+from linkrank.operators.rank import pagerank, prepare_links, rank_rounds
 
 GRAPHS = {
     "cycle": ["ab", "bc", "ca"],
@@ -16,27 +16,21 @@ GRAPHS = {
     "loop": ["aa", "ab", "ba"],
 }
 
+# (graph, modes, {round: expected ranks}); a page not listed must be absent.
 BOTH = (True, False)
 CASES = [
-    ("cycle", BOTH, 10, {"a": 1, "b": 1, "c": 1}),
-    ("basic", BOTH, 1, {"a": 1, "b": 0.575, "c": 1.425}),
-    ("basic", BOTH, 2, {"a": 1.36125, "b": 0.575, "c": 1.06375}),
-    ("basic", BOTH, 10, {"a": 1.166739176, "b": 0.643249412, "c": 1.190011412}),
-    ("dup", (True,), 1, {"a": 1.85, "b": 0.575, "c": 0.575}),
-    ("dup", (False,), 1, {"a": 1.85, "b": 0.716666667, "c": 0.433333333}),
-    ("dup", (True,), 10, {"a": 1.369003652, "b": 0.815498174, "c": 0.815498174}),
-    ("dup", (False,), 10, {"a": 1.369003652, "b": 1.037330899, "c": 0.593665449}),
-    ("dangling", BOTH, 0, {"a": 1, "b": 1}),
-    ("dangling", BOTH, 1, {"a": 1, "b": 0.575, "c": 0.575}),
-    ("dangling", BOTH, 10, {"a": 0.437921765, "b": 0.338731488, "c": 0.338731488}),
-    ("source", BOTH, 0, {"a": 1, "b": 1, "s": 1}),
-    ("source", BOTH, 1, {"a": 1.85, "b": 1}),
-    ("source", BOTH, 10, {"a": 1, "b": 1.196874404}),
-    ("chain", BOTH, 1, {"b": 1, "c": 1, "d": 1}),
-    ("chain", BOTH, 3, {"d": 1}),
-    ("chain", BOTH, 4, {}),
-    ("loop", BOTH, 1, {"a": 1.425, "b": 0.575}),
-    ("loop", BOTH, 10, {"a": 1.298188273, "b": 0.701811727}),
+    ("cycle", BOTH, {10: {"a": 1, "b": 1, "c": 1}}),
+    ("basic", BOTH, {1: {"a": 1, "b": 0.575, "c": 1.425}, 2: {"a": 1.36125, "b": 0.575, "c": 1.06375},
+                     10: {"a": 1.166739176, "b": 0.643249412, "c": 1.190011412}}),
+    ("dup", (True,), {1: {"a": 1.85, "b": 0.575, "c": 0.575},
+                      10: {"a": 1.369003652, "b": 0.815498174, "c": 0.815498174}}),
+    ("dup", (False,), {1: {"a": 1.85, "b": 0.716666667, "c": 0.433333333},
+                       10: {"a": 1.369003652, "b": 1.037330899, "c": 0.593665449}}),
+    ("dangling", BOTH, {0: {"a": 1, "b": 1}, 1: {"a": 1, "b": 0.575, "c": 0.575},
+                        10: {"a": 0.437921765, "b": 0.338731488, "c": 0.338731488}}),
+    ("source", BOTH, {0: {"a": 1, "b": 1, "s": 1}, 1: {"a": 1.85, "b": 1}, 10: {"a": 1, "b": 1.196874404}}),
+    ("chain", BOTH, {1: {"b": 1, "c": 1, "d": 1}, 3: {"d": 1}, 4: {}}),
+    ("loop", BOTH, {1: {"a": 1.425, "b": 0.575}, 10: {"a": 1.298188273, "b": 0.701811727}}),
 ]
 
 
@@ -44,26 +38,59 @@ def edges_of(spark, name):
     return spark.createDataFrame([(e[0], e[1]) for e in GRAPHS[name]], "src string, dst string")
 
 
-@pytest.mark.parametrize("graph,modes,rounds,expected", CASES)
-def test_golden(spark, graph, modes, rounds, expected):
+def as_dict(df):
+    return {r.url: r.rank for r in df.collect()}
+
+
+@pytest.mark.parametrize("graph,modes,expected", CASES)
+def test_golden(spark, graph, modes, expected):
     for dedup in modes:
-        got = {r.url: r.rank for r in pagerank(edges_of(spark, graph), rounds, dedup=dedup).collect()}
-        assert set(got) == set(expected), (graph, dedup, rounds)
-        for url, value in expected.items():
-            assert got[url] == pytest.approx(value, abs=1e-9), (graph, dedup, rounds, url)
+        links = prepare_links(edges_of(spark, graph), dedup=dedup)
+        got = {k: as_dict(r) for k, r in rank_rounds(links, max(expected)) if k in expected}
+        links.release()
+        for k, want in expected.items():
+            assert set(got[k]) == set(want), (graph, dedup, k)
+            for url, value in want.items():
+                assert got[k][url] == pytest.approx(value, abs=1e-9), (graph, dedup, k, url)
 
 
 @pytest.mark.parametrize("dedup", BOTH)
 def test_hot_sources_give_same_ranks(spark, dedup):
-    # Force every source with two or more targets onto the broadcast path.
+    # Every source with two or more targets goes to the broadcast path.
     edges = edges_of(spark, "dup").unionByName(edges_of(spark, "basic"))
-    plain = {r.url: r.rank for r in pagerank(edges, 10, dedup=dedup).collect()}
-    hot = {r.url: r.rank for r in pagerank(edges, 10, dedup=dedup, min_hot_fanout=1).collect()}
+    plain = as_dict(pagerank(edges, 10, dedup=dedup))
+    hot = as_dict(pagerank(edges, 10, dedup=dedup, min_hot_fanout=1))
     assert plain.keys() == hot.keys()
     for url in plain:
         assert hot[url] == pytest.approx(plain[url], abs=1e-12)
 
 
+def test_partition_count_does_not_change_ranks(spark):
+    edges = edges_of(spark, "dup").unionByName(edges_of(spark, "loop"))
+    base = as_dict(pagerank(edges, 10, dedup=False))
+    for n in (1, 3, 5):
+        other = as_dict(pagerank(edges, 10, dedup=False, partitions=n))
+        assert base.keys() == other.keys()
+        assert all(other[u] == pytest.approx(base[u], abs=1e-12) for u in base)
+
+
+def test_set_mode_equals_bag_mode_on_distinct_edges(spark):
+    edges = edges_of(spark, "dup")
+    assert as_dict(pagerank(edges, 10, dedup=True)) == pytest.approx(
+        as_dict(pagerank(edges.distinct(), 10, dedup=False)), abs=1e-12)
+
+
 def test_negative_rounds_return_round_zero(spark):
-    got = {r.url: r.rank for r in pagerank(edges_of(spark, "source"), -3).collect()}
-    assert got == {"a": 1.0, "b": 1.0, "s": 1.0}
+    assert as_dict(pagerank(edges_of(spark, "source"), -3)) == {"a": 1.0, "b": 1.0, "s": 1.0}
+
+
+def test_round_plan_moves_no_link_rows(spark):
+    from linkrank.operators.rank import _round_settings, materialize, rank_step
+    links = prepare_links(edges_of(spark, "basic"), dedup=True, partitions=4)
+    with _round_settings(spark, links.partitions):
+        ranks = materialize(links.initial_ranks().repartition(links.partitions, "url"))
+        plan = rank_step(links, ranks)._jdf.queryExecution().executedPlan().toString()
+    links.release()
+    # One exchange: the partial sums by target. Neither join side moves.
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
