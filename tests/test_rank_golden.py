@@ -84,13 +84,23 @@ def test_negative_rounds_return_round_zero(spark):
     assert as_dict(pagerank(edges_of(spark, "source"), -3)) == {"a": 1.0, "b": 1.0, "s": 1.0}
 
 
+def _round_exchanges(node) -> int:
+    """Exchanges of the round itself; cached link-table scans are leaves."""
+    name = node.nodeName()
+    if name == "InMemoryTableScan":
+        return 0
+    children = node.children()
+    return ("Exchange" in name) + sum(_round_exchanges(children.apply(i)) for i in range(children.size()))
+
+
 def test_round_plan_moves_no_link_rows(spark):
     from linkrank.operators.rank import _round_settings, materialize, rank_step
     links = prepare_links(edges_of(spark, "basic"), dedup=True, partitions=4)
     with _round_settings(spark, links.partitions):
         ranks = materialize(links.initial_ranks().repartition(links.partitions, "url"))
-        plan = rank_step(links, ranks)._jdf.queryExecution().executedPlan().toString()
+        executed = rank_step(links, ranks)._jdf.queryExecution().executedPlan()
+        plan, exchanges = executed.toString(), _round_exchanges(executed)
     links.release()
     # One exchange: the partial sums by target. Neither join side moves.
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert exchanges == 1, plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
