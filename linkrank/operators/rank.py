@@ -22,6 +22,12 @@ Physical design, for link tables far larger than memory:
   spread over all partitions by ``(src, dst)``, and joined to a broadcast of
   just their ranks. The hot list is capped, so the broadcast has a proven
   size bound; sources beyond the cap stay on the partitioned path.
+* Pages are keyed in the loop by a 128-bit hash of their name (two
+  independent 64-bit xxHash values), so the cached link table, every join
+  and every shuffle carry 16-byte keys instead of page names that can run to
+  thousands of characters. The build checks the keys are collision-free
+  (and falls back to the names if not); names come back through a join with
+  a name table partitioned like the ranks, which moves no rows.
 * Every round's ranks are checkpointed to the session's checkpoint folder:
   the plan stays one round deep and a lost executor costs one round. The
   round runs with as many shuffle partitions as the link table has parts and
@@ -51,6 +57,11 @@ MAX_HOT_SOURCES = 10_000
 MIN_HOT_FANOUT = 10_000
 
 
+def page_key(name) -> "F.Column":
+    """128-bit key of a page name: xxHash64 of the name under two seeds."""
+    return F.struct(F.xxhash64(name).alias("h1"), F.xxhash64(F.lit("page-key"), name).alias("h2"))
+
+
 @dataclass
 class LinkTable:
     """Edges prepared for ranking.
@@ -67,14 +78,29 @@ class LinkTable:
     sources: DataFrame
     partitions: int
     dedup: bool
+    names: DataFrame | None = None
 
     def initial_ranks(self) -> DataFrame:
-        """Round 0: every source ranked 1.0."""
+        """Round 0: every source ranked 1.0 (in loop keys)."""
         return self.sources.select(F.col("src").alias("url"), F.lit(1.0).alias("rank"))
 
+    def encode(self, ranks: DataFrame) -> DataFrame:
+        """Ranks by page name to ranks by loop key."""
+        if self.names is None:
+            return ranks.select("url", "rank")
+        return ranks.select(page_key(F.col("url")).alias("url"), "rank")
+
+    def decode(self, ranks: DataFrame) -> DataFrame:
+        """Ranks by loop key to ranks by page name. The name table is
+        partitioned like the ranks, so the join moves no rows."""
+        if self.names is None:
+            return ranks.select("url", "rank")
+        return ranks.join(self.names, ranks.url == self.names.key).select(
+            F.col("name").alias("url"), "rank")
+
     def release(self) -> None:
         """Drop the cached tables."""
-        for df in (self.cold, self.hot, self.hot_sources, self.sources):
+        for df in (self.cold, self.hot, self.hot_sources, self.sources, self.names):
             if df is not None:
                 df.unpersist()
 
@@ -89,6 +115,7 @@ def prepare_links(
     partitions: int | None = None,
     min_hot_fanout: int = MIN_HOT_FANOUT,
     max_hot_sources: int = MAX_HOT_SOURCES,
+    encode: bool = True,
 ) -> LinkTable:
     """Build the persisted link table from ``(src, dst)`` edges.
 
@@ -101,9 +128,12 @@ def prepare_links(
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     if dedup:
         pairs = pairs.select("src", "dst", F.lit(1).cast("long").alias("mult"))
-    # The pair table feeds both the degrees and the link table: keep it so
-    # the dump is read and parsed once.
+    # The pair table feeds the names, the degrees and the link table: keep it
+    # so the dump is read and parsed once.
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    names = None
+    if encode:
+        names, pairs = _encode_pages(pairs, n)
     # Degree per source with a partial aggregate; the join back to the pairs
     # is a shuffle join that adaptive execution splits for skewed sources.
     degrees = pairs.groupBy("src").agg(
@@ -139,7 +169,21 @@ def prepare_links(
     cold.count()
     pairs.unpersist()
     sources = degrees.select("src")
-    return LinkTable(cold, hot, hot_sources, sources, n, dedup)
+    return LinkTable(cold, hot, hot_sources, sources, n, dedup, names)
+
+
+def _encode_pages(pairs: DataFrame, n: int):
+    """Name table ``(key, name)`` partitioned like the ranks, and the pairs
+    keyed by it; ``(None, pairs)`` when two names share a key."""
+    endpoints = pairs.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    names = endpoints.select(page_key(F.col("name")).alias("key"), "name").repartition(n, "key")
+    names = names.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = names.groupBy("key").count().where(F.col("count") > 1).limit(1).count()
+    if shared:
+        names.unpersist()
+        return None, pairs
+    keyed = pairs.select(page_key(F.col("src")).alias("src"), page_key(F.col("dst")).alias("dst"), "mult")
+    return names, keyed
 
 
 def contributions(links: LinkTable, ranks: DataFrame) -> DataFrame:
@@ -196,10 +240,11 @@ def rank_rounds(
     teleport: float = TELEPORT,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(k, ranks_k)`` for k from ``start_round`` to ``rounds``, each
-    materialised. ``start`` defaults to the initial ranks."""
+    materialised and keyed by loop key (see :meth:`LinkTable.decode`).
+    ``start`` (ranks by page name) defaults to the initial ranks."""
     spark = links.cold.sparkSession
     with _round_settings(spark, links.partitions):
-        first = start if start is not None else links.initial_ranks()
+        first = links.encode(start) if start is not None else links.initial_ranks()
         ranks = materialize(first.repartition(links.partitions, "url"))
     yield start_round, ranks
     for k in range(start_round + 1, rounds + 1):
@@ -223,5 +268,6 @@ def pagerank(
     ranks = None
     for _, ranks in rank_rounds(links, max(iterations, 0), damping=damping, teleport=teleport):
         pass
+    result = materialize(links.decode(ranks))
     links.release()
-    return ranks
+    return result

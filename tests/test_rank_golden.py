@@ -46,7 +46,7 @@ def as_dict(df):
 def test_golden(spark, graph, modes, expected):
     for dedup in modes:
         links = prepare_links(edges_of(spark, graph), dedup=dedup)
-        got = {k: as_dict(r) for k, r in rank_rounds(links, max(expected)) if k in expected}
+        got = {k: as_dict(links.decode(r)) for k, r in rank_rounds(links, max(expected)) if k in expected}
         links.release()
         for k, want in expected.items():
             assert set(got[k]) == set(want), (graph, dedup, k)
@@ -104,3 +104,12 @@ def test_round_plan_moves_no_link_rows(spark):
     # One exchange: the partial sums by target. Neither join side moves.
     assert exchanges == 1, plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("dedup", BOTH)
+def test_hashed_keys_give_same_ranks_as_names(spark, dedup):
+    edges = edges_of(spark, "dup").unionByName(edges_of(spark, "dangling"))
+    hashed = as_dict(pagerank(edges, 10, dedup=dedup, encode=True))
+    named = as_dict(pagerank(edges, 10, dedup=dedup, encode=False))
+    assert hashed.keys() == named.keys()
+    assert all(hashed[u] == pytest.approx(named[u], abs=1e-12) for u in named)
