@@ -28,42 +28,52 @@ def link_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: lines leaving it and distinct targets."""
     return graph.out_degrees(parse_edges(link_lines(spark, folder)))
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target: lines reaching it and distinct sources."""
     return graph.in_degrees(parse_edges(link_lines(spark, folder)))
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages per out-degree and per in-degree (lines counted), to show skew."""
     return graph.degree_distribution(parse_edges(link_lines(spark, folder)))
 
 
 def duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links given by two or more lines, with line and distinct-text counts."""
     return graph.duplicate_links(parse_edges(link_lines(spark, folder), keep=("value",)))
 
 
 def self_loop_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages linking to themselves, with loop lines and all lines they give."""
     return graph.self_loops(parse_edges(link_lines(spark, folder)))
 
 
 def unreferenced_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that link out but receive nothing; the ranking drops them after round 0."""
     return graph.unreferenced_sources(parse_edges(link_lines(spark, folder)))
 
 
 def host_link_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and distinct links from each source host to each target host."""
     return graph.host_link_matrix(parse_edges(link_lines(spark, folder)))
 
 
 def hub_pages(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Targets holding at least ``share`` of all distinct links: the skewed keys of the ranking."""
     return graph.hub_pages(parse_edges(link_lines(spark, folder)), share)
 
 
 def predicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and distinct links per predicate token."""
     return graph.predicate_counts(parse_edges_with_predicate(link_lines(spark, folder)))
 
 
 def percent_encoding_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written under several spellings (raw and percent-encoded)."""
     return graph.percent_encoding_aliases(parse_edges(link_lines(spark, folder)))
 
 

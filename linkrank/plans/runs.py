@@ -18,10 +18,12 @@ def validate_job_arguments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_worker_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions whose worker-count argument differs from their cluster's size."""
     return S.cluster_worker_mismatch(job_submissions(spark, folder))
 
 
 def resubmitted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart chains of resubmitted jobs, back to their first try."""
     return S.restart_chains(job_submissions(spark, folder))
 
 
