@@ -116,16 +116,22 @@ def prepare_links(
     min_hot_fanout: int = MIN_HOT_FANOUT,
     max_hot_sources: int = MAX_HOT_SOURCES,
     encode: bool = True,
+    copies: str | None = None,
 ) -> LinkTable:
     """Build the persisted link table from ``(src, dst)`` edges.
 
     ``dedup`` ignores repeated links (set semantics); otherwise each repeat
     counts again in the degree and the sum (bag semantics). ``partitions``
     defaults to ``spark.sql.shuffle.partitions`` so each round's aggregation
-    output lines up with the link table without another shuffle.
+    output lines up with the link table without another shuffle. When
+    ``copies`` names a column, ``edges`` already holds distinct pairs with
+    their line counts in it (so both modes can share one count).
     """
     n = partitions or _shuffle_partitions(edges)
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    if copies:
+        pairs = edges.select("src", "dst", F.col(copies).cast("long").alias("mult"))
+    else:
+        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     if dedup:
         pairs = pairs.select("src", "dst", F.lit(1).cast("long").alias("mult"))
     # The pair table feeds the names, the degrees and the link table: keep it
