@@ -79,6 +79,9 @@ class LinkTable:
     partitions: int
     dedup: bool
     names: DataFrame | None = None
+    #: Hash-partition contributions by target before summing. Off by default:
+    #: it moves one row per link before any partial sum.
+    contributions_by_target: bool = False
 
     def initial_ranks(self) -> DataFrame:
         """Round 0: every source ranked 1.0 (in loop keys)."""
@@ -209,7 +212,10 @@ def contributions(links: LinkTable, ranks: DataFrame) -> DataFrame:
 def rank_step(links: LinkTable, ranks: DataFrame, damping: float = DAMPING,
               teleport: float = TELEPORT) -> DataFrame:
     """One round: sum contributions per target, then damp and shift."""
-    sums = contributions(links, ranks).groupBy("dst").agg(F.sum("contrib").alias("total"))
+    contribs = contributions(links, ranks)
+    if links.contributions_by_target:
+        contribs = contribs.repartition(links.partitions, "dst")
+    sums = contribs.groupBy("dst").agg(F.sum("contrib").alias("total"))
     return sums.select(F.col("dst").alias("url"),
                        (F.col("total") * F.lit(damping) + F.lit(teleport)).alias("rank"))
 
@@ -266,11 +272,15 @@ def pagerank(
     partitions: int | None = None,
     damping: float = DAMPING,
     teleport: float = TELEPORT,
+    contributions_by_target: bool = False,
     **link_options,
 ) -> DataFrame:
     """Ranks ``(url, rank)`` after ``iterations`` rounds (round 0 if fewer
-    than one). Set semantics with ``dedup``, bag semantics without."""
+    than one). Set semantics with ``dedup``, bag semantics without.
+    ``contributions_by_target`` repartitions each round's contributions by
+    target before the sum (the same ranks, more data moved)."""
     links = prepare_links(edges, dedup=dedup, partitions=partitions, **link_options)
+    links.contributions_by_target = contributions_by_target
     ranks = None
     for _, ranks in rank_rounds(links, max(iterations, 0), damping=damping, teleport=teleport):
         pass

@@ -58,3 +58,26 @@ def test_resume_after_stop(spark, tables, scratch, stop):
     again = ranks_of(jobs.rank_job_resume(spark, tables, state=state))
     assert again == resumed
     assert os.path.getmtime(os.path.join(state, "round=10", "_SUCCESS")) == before
+
+
+def test_text_dump_file_to_stored_ranks(spark, scratch):
+    from linkrank.sources.sinks import RunLabels
+    dump = os.path.join(scratch, "links.nt")
+    with open(dump, "w") as fh:
+        fh.write("\n".join(DUMP) + "\n")
+    root = os.path.join(scratch, "bucket")
+    labels = RunLabels("pagerankRDD", "execution-7", "URL-Partionner", 4)
+    ranks = ranks_of(jobs.rank_dump_file(spark, dump, root, labels, dedup=True, partitions=3))
+    assert os.path.isdir(os.path.join(root, "pagerankRDD", "execution-7", "url-partionner", "output-4workers"))
+    stored = {r.url: r.rank for r in T.read_rank_outputs(list_objects(spark, root)).collect()}
+    assert stored == ranks
+
+
+def test_repartitioned_contributions_give_same_ranks(spark, tables):
+    from linkrank.operators.edges import parse_edges
+    from linkrank.operators.rank import pagerank
+    from linkrank.sources.tables import link_lines
+    edges = parse_edges(link_lines(spark, tables))
+    plain = ranks_of(pagerank(edges, 10, dedup=False))
+    moved = ranks_of(pagerank(edges, 10, dedup=False, contributions_by_target=True))
+    assert moved == pytest.approx(plain, abs=1e-12)
