@@ -74,19 +74,33 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files``
-    would), for the few steps that run Python inside tasks."""
+    would), for the few steps that run Python inside tasks. A local session
+    builds the archive in a temporary folder; on a cluster it is written to
+    a new folder under :func:`output_root`, on shared storage."""
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import io
     import zipfile
 
     package = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="linkrank-pyfiles-"), "linkrank.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    if sc.master.startswith("local"):
+        archive = os.path.join(tempfile.mkdtemp(prefix="linkrank-pyfiles-"), "linkrank.zip")
+        with open(archive, "wb") as fh:
+            fh.write(buffer.getvalue())
+    else:
+        archive = fresh_folder(spark, "pyfiles") + "/linkrank.zip"
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(archive)
+        out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+        out.write(bytearray(buffer.getvalue()))
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
