@@ -21,7 +21,7 @@ NUMBER = (
 )
 
 # An integer argument: optional sign and digits, blanks around allowed.
-INTEGER = r"^(?U)\s*[+-]?[0-9]+\s*$"
+INTEGER = r"(?U)^" + WHITESPACE + r"*[+-]?[0-9]+" + WHITESPACE + r"*$"
 
 # Host of an IRI token '<scheme://host/...>': text after '://' up to '/' or '>'.
 HOST = r"^<[A-Za-z][A-Za-z0-9+.\-]*://([^/>]*)"
