@@ -440,6 +440,73 @@ SELECT root AS first_id, count(*) AS attempts, arg_max(submission_id, (submitted
        max(submitted_at) AS last_submitted_at
 FROM final GROUP BY root HAVING count(*) >= 2"""
 
+# Stored rank outputs --------------------------------------------------------
+
+OUTPUT_RX = r"^([^/]*)/([^/]*)/([^/]*)/output-([0-9]+)workers/([^/]+)$"
+CSV_RX = r'^(?:"((?:[^"]|"")*)"|([^",]*)),([^,"]*)$'
+TUPLE_SINGLE_RX = r"^\('((?:[^'\\]|\\.)*)', (.*)\)$"
+TUPLE_DOUBLE_RX = r'^\("((?:[^"\\]|\\.)*)", (.*)\)$'
+# The same pattern inside a SQL string literal, quotes doubled.
+TUPLE_SINGLE_SQL = TUPLE_SINGLE_RX.replace("'", "''")
+
+
+def _unescape(col: str) -> str:
+    """Undo the simple backslash escapes of a quoted Python string."""
+    return f"regexp_replace({col}, '\\\\(.)', '\\1', 'g')"
+
+
+_OUTPUT_LINES = f"""files AS (SELECT path, regexp_extract(path, '{OUTPUT_RX}', 1) AS job,
+                  regexp_extract(path, '{OUTPUT_RX}', 2) AS execution,
+                  regexp_extract(path, '{OUTPUT_RX}', 3) AS partitioner,
+                  TRY_CAST(regexp_extract(path, '{OUTPUT_RX}', 4) AS INTEGER) AS workers, content
+           FROM run_files WHERE regexp_matches(path, '{OUTPUT_RX}')
+             AND starts_with(regexp_extract(path, '{OUTPUT_RX}', 5), 'part-') AND content IS NOT NULL),
+lines AS (SELECT path, job, execution, partitioner, workers,
+                 regexp_replace(unnest(string_split(content, chr(10))), '\\r$', '') AS line FROM files),
+parsed AS (SELECT path, job, execution, partitioner, workers,
+  CASE WHEN job = 'pagerankDF' AND regexp_matches(line, '{CSV_RX}') THEN
+         CASE WHEN starts_with(line, '"') THEN replace(regexp_extract(line, '{CSV_RX}', 1), '""', '"')
+              ELSE regexp_extract(line, '{CSV_RX}', 2) END
+       WHEN job = 'pagerankRDD' AND regexp_matches(line, '{TUPLE_SINGLE_SQL}')
+         THEN {_unescape(f"regexp_extract(line, '{TUPLE_SINGLE_SQL}', 1)")}
+       WHEN job = 'pagerankRDD' AND regexp_matches(line, '{TUPLE_DOUBLE_RX}')
+         THEN {_unescape(f"regexp_extract(line, '{TUPLE_DOUBLE_RX}', 1)")} END AS url0,
+  CASE WHEN job = 'pagerankDF' AND regexp_matches(line, '{CSV_RX}')
+         THEN {_number(f"regexp_extract(line, '{CSV_RX}', 3)")}
+       WHEN job = 'pagerankRDD' AND regexp_matches(line, '{TUPLE_SINGLE_SQL}')
+         THEN {_number(f"regexp_extract(line, '{TUPLE_SINGLE_SQL}', 2)")}
+       WHEN job = 'pagerankRDD' AND regexp_matches(line, '{TUPLE_DOUBLE_RX}')
+         THEN {_number(f"regexp_extract(line, '{TUPLE_DOUBLE_RX}', 2)")} END AS rank0
+  FROM lines WHERE line <> ''),
+outputs AS (SELECT path, job, execution, partitioner, workers,
+                   CASE WHEN url0 IS NOT NULL AND rank0 IS NOT NULL THEN url0 END AS url,
+                   CASE WHEN url0 IS NOT NULL AND rank0 IS NOT NULL THEN rank0 END AS rank FROM parsed)"""
+
+READ_RANK_OUTPUTS = f"WITH {_OUTPUT_LINES}\nSELECT * FROM outputs"
+
+COMPARE_RUN_OUTPUTS = f"""WITH {_OUTPUT_LINES}
+SELECT job, url, count(DISTINCT (execution, partitioner, workers)) AS runs, min(rank) AS min_rank,
+       max(rank) AS max_rank, max(rank) - min(rank) AS spread
+FROM outputs WHERE url IS NOT NULL AND rank IS NOT NULL GROUP BY job, url"""
+
+
+def _until_stable(max_rounds: int, tolerance: float) -> str:
+    trace = " UNION ALL ".join(f"SELECT {k} AS round, url, rank FROM r{k}" for k in range(max_rounds + 1))
+    return f"""WITH {EDGES},
+{_rank_ctes(max_rounds, True)},
+trace AS ({trace}),
+moves AS (SELECT coalesce(c.round, p.round + 1) AS round,
+                 max(abs(coalesce(c.rank, 0) - coalesce(p.rank, 0))) AS change
+          FROM trace c FULL OUTER JOIN trace p ON c.url = p.url AND c.round = p.round + 1
+          GROUP BY ALL),
+stop AS (SELECT coalesce(min(round), {max_rounds}) AS k FROM moves
+         WHERE round BETWEEN 1 AND {max_rounds} AND change < {tolerance})
+SELECT t.url, t.rank, CAST(stop.k AS INTEGER) AS rounds FROM trace t JOIN stop ON t.round = stop.k"""
+
+
+RANK_UNTIL_STABLE = _until_stable(100, 1e-6)
+
+
 # Every complete statement above, by query name; the partitioned and resumed
 # jobs return the same ranks as the set-mode job.
 QUERIES = {name.lower(): value for name, value in dict(globals()).items()
