@@ -507,6 +507,14 @@ SELECT t.url, t.rank, CAST(stop.k AS INTEGER) AS rounds FROM trace t JOIN stop O
 RANK_UNTIL_STABLE = _until_stable(100, 1e-6)
 
 
+# Targets of at least one percent of all lines, with their exact line counts
+# (an estimate within any error bound).
+APPROX_HEAVY_TARGETS = f"""WITH {EDGES},
+n AS (SELECT count(*) AS total FROM edges)
+SELECT dst AS url, count(*) AS est_in_links FROM edges, n
+GROUP BY dst HAVING count(*) >= 0.01 * any_value(n.total)"""
+
+
 # Every complete statement above, by query name; the partitioned and resumed
 # jobs return the same ranks as the set-mode job.
 QUERIES = {name.lower(): value for name, value in dict(globals()).items()

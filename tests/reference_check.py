@@ -37,7 +37,7 @@ QUERIES = {
     "job_comparison": report.job_comparison, "timing_spread": report.timing_spread,
     "runtime_scaling_fit": report.runtime_scaling_fit, "invalid_timer_files": report.invalid_timer_files,
     "read_rank_outputs": report.read_rank_outputs, "compare_run_outputs": report.compare_run_outputs,
-    "rank_until_stable": ranking.rank_until_stable,
+    "rank_until_stable": ranking.rank_until_stable, "approx_heavy_targets": estimates.approx_heavy_targets,
     "timing_history_merge": runs.timing_history_merge, "validate_job_arguments": runs.validate_job_arguments,
     "cluster_worker_mismatch": runs.cluster_worker_mismatch, "resubmitted_runs": runs.resubmitted_runs,
     "run_config_join": runs.run_config_join, "submission_coverage": runs.submission_coverage,
