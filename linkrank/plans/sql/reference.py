@@ -515,6 +515,24 @@ SELECT dst AS url, count(*) AS est_in_links FROM edges, n
 GROUP BY dst HAVING count(*) >= 0.01 * any_value(n.total)"""
 
 
+TIMER_DIR_RX = r"^(([^/]*)/([^/]*)/([^/]*)/timer/timer-([0-9]+)workers)/.+$"
+OUTPUT_DIR_RX = r"^(([^/]*)/([^/]*)/([^/]*)/output-([0-9]+)workers)/.+$"
+
+
+def _dirs(kind: str, rx: str) -> str:
+    return (f"SELECT regexp_extract(path, '{rx}', 1) AS directory, '{kind}' AS kind, "
+            f"regexp_extract(path, '{rx}', 2) AS job, regexp_extract(path, '{rx}', 3) AS execution, "
+            f"regexp_extract(path, '{rx}', 4) AS partitioner, "
+            f"TRY_CAST(regexp_extract(path, '{rx}', 5) AS INTEGER) AS workers, path "
+            f"FROM run_files WHERE regexp_matches(path, '{rx}')")
+
+
+INCOMPLETE_RUN_DIRS = f"""WITH objects AS ({_dirs('timer', TIMER_DIR_RX)} UNION ALL {_dirs('output', OUTPUT_DIR_RX)})
+SELECT directory, kind, job, execution, partitioner, workers, count(*) AS files
+FROM objects GROUP BY directory, kind, job, execution, partitioner, workers
+HAVING NOT bool_or(path = directory || '/_SUCCESS')"""
+
+
 # Every complete statement above, by query name; the partitioned and resumed
 # jobs return the same ranks as the set-mode job.
 QUERIES = {name.lower(): value for name, value in dict(globals()).items()
