@@ -40,7 +40,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -82,6 +82,8 @@ class LinkTable:
     #: Hash-partition contributions by target before summing. Off by default:
     #: it moves one row per link before any partial sum.
     contributions_by_target: bool = False
+    #: Every frame persisted while building the table, released together.
+    cached: list = field(default_factory=list)
 
     def initial_ranks(self) -> DataFrame:
         """Round 0: every source ranked 1.0 (in loop keys)."""
@@ -103,9 +105,9 @@ class LinkTable:
 
     def release(self) -> None:
         """Drop the cached tables."""
-        for df in (self.cold, self.hot, self.hot_sources, self.sources, self.names):
-            if df is not None:
-                df.unpersist()
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -139,7 +141,7 @@ def prepare_links(
         pairs = pairs.select("src", "dst", F.lit(1).cast("long").alias("mult"))
     # The pair table feeds the names, the degrees and the link table: keep it
     # so the dump is read and parsed once.
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = counted = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     names = None
     if encode:
         names, pairs = _encode_pages(pairs, n)
@@ -153,7 +155,7 @@ def prepare_links(
     total_pairs, top_fanout = degrees.agg(F.sum("fanout"), F.max("fanout")).first()
     total_pairs = total_pairs or 0
     threshold = max(min_hot_fanout, -(-total_pairs // n))
-    hot_sources = None
+    hot_sources = hot_kept = None
     if top_fanout is not None and top_fanout > threshold:
         hot_sources = (
             degrees.where(F.col("fanout") > threshold)
@@ -163,6 +165,7 @@ def prepare_links(
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         hot_sources.count()
+        hot_kept = hot_sources
 
     if hot_sources is None:
         cold = weighted.repartition(n, "src")
@@ -176,9 +179,10 @@ def prepare_links(
         hot_sources = hot_sources.select(F.col("src").alias("url"))
     cold = cold.persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
-    pairs.unpersist()
+    counted.unpersist()
     sources = degrees.select("src")
-    return LinkTable(cold, hot, hot_sources, sources, n, dedup, names)
+    cached = [df for df in (cold, hot, hot_kept, degrees, names) if df is not None]
+    return LinkTable(cold, hot, hot_sources, sources, n, dedup, names, cached=cached)
 
 
 def _encode_pages(pairs: DataFrame, n: int):

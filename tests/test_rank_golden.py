@@ -113,3 +113,10 @@ def test_hashed_keys_give_same_ranks_as_names(spark, dedup):
     named = as_dict(pagerank(edges, 10, dedup=dedup, encode=False))
     assert hashed.keys() == named.keys()
     assert all(hashed[u] == pytest.approx(named[u], abs=1e-12) for u in named)
+
+
+@pytest.mark.parametrize("hot", [10**9, 1])
+def test_ranking_leaves_nothing_cached(spark, hot):
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    pagerank(edges_of(spark, "dup").unionByName(edges_of(spark, "basic")), 3, min_hot_fanout=hot).collect()
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
