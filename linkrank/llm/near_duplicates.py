@@ -8,13 +8,14 @@ documents' minwise shingles and sends each document to the children named by
 them, so that a pair stays together with a probability near its similarity.
 
 * Equal sets are one class from the start, so copies cost one row.
-* In every node each member is first tried against the node's least document.
-  That joins large groups of near copies with one link for each member.
-* Nodes whose members still belong to different groups are compared
-  exhaustively when small, and branch again when large. Members that are
-  already in one group need no comparison: their links can't change it.
-* A signature of one bit for each minwise hash drops hopeless pairs; every
-  link is then confirmed on the full sets.
+* In every node each member is first tried against the member that shares the
+  fullest nodes, usually the original of a group of edited copies. That joins
+  large groups with one link for each member.
+* Nodes whose members still belong to several groups are compared exhaustively
+  when small, and branch again when large. Members of one group need no
+  comparison: their links can't change it.
+* Sketches of the minwise hashes drop hopeless pairs; every link is confirmed
+  on the full sets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +35,18 @@ from .packed import Piece, Rolling, BYTE_CODES, lower_ascii, mixed, packed_texts
 from .tables import stored
 
 SHINGLE_WORDS = 5
-#: Minwise hashes of a set; each gives one bit of its signature.
-HASHES = 128
+#: Minwise hashes of a set; a sketch keeps one byte of each.
+HASHES = 256
+#: Hashes that nodes pick from.
+PICKED = 64
 #: Independent trees. A pair at the threshold of 0.8 is missed by one tree with
 #: probability 0.2 at most, by all of them with 1e-11; every further level that
 #: a crowded node needs adds to that.
 TREES = 16
-#: Members up to which a node is compared exhaustively.
-LEAF = 64
-#: Levels after which crowded nodes are compared whatever their size.
-LEVELS = 6
+#: Members that one task compares with as many others at a time.
+LEAF = 1024
+#: Levels after which nodes no longer branch; crowded ones are compared in blocks.
+LEVELS = 3
 
 _U = np.uint64
 _SALTS = mixed(np.arange(1, HASHES + 1, dtype=_U) * _U(0xA24BAED4963EE407))
@@ -70,7 +74,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_shingles", "set_a", "set_b", "bits_a", "bits_b", "least"]
+    names = ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "least"]
     for batch in batches:
         for piece in packed_texts(batch.column(1)):
             sets = shingle_sets(piece)
@@ -85,13 +89,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in range(HASHES):
                     least[full, k] = np.minimum.reduceat((every ^ _SALTS[k]) * _FACTORS[k], at)
             least = mixed(least)
-            bits = np.packbits((least & _U(1)).astype(np.uint8), axis=1).view(np.int64)
-            short = (least >> _U(32)).astype(np.uint32).view(np.int32).reshape(-1)
+            picked = (least[:, :PICKED] >> _U(32)).astype(np.uint32).view(np.int32).reshape(-1)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(piece.first, len(piece)), pa.array(sizes, pa.int64()),
                 pa.array(_signed(prints[0])), pa.array(_signed(prints[1])),
-                pa.array(bits[:, 0]), pa.array(bits[:, 1]),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * HASHES), pa.array(short)),
+                pa.array([row.tobytes() for row in (least & _U(255)).astype(np.uint8)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PICKED), pa.array(picked)),
             ], names)
 
 
@@ -117,8 +120,8 @@ class _Forest:
 
     def _children(self, node: Column) -> Column:
         """The hashes a node picks, as a short list of positions."""
-        first = F.pmod(F.xxhash64(node, F.lit(1)), F.lit(HASHES)).cast("int")
-        other = F.pmod(F.xxhash64(node, F.lit(2)), F.lit(HASHES)).cast("int")
+        first = F.pmod(F.xxhash64(node, F.lit(1)), F.lit(PICKED)).cast("int")
+        other = F.pmod(F.xxhash64(node, F.lit(2)), F.lit(PICKED)).cast("int")
         more = F.pmod(F.xxhash64(node, F.lit(3)), F.lit(1 << 20)) < int(self.second * (1 << 20))
         return F.when(more & (first != other), F.array(first, other)).otherwise(F.array(first))
 
@@ -134,32 +137,107 @@ class _Forest:
         return self._branched(members.join(self.classes.select("doc", "least"), "doc"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs ``a, b`` whose full sets reach the threshold."""
-    # Minwise bits of a pair agree with probability (1 + similarity) / 2; six
-    # standard deviations below that no pair at the threshold is lost.
-    agree = (1 + threshold) / 2
-    most = HASHES * (1 - agree) + 6 * math.sqrt(HASHES * agree * (1 - agree))
-    side = classes.select("doc", "bits_a", "bits_b", "n_shingles")
-
-    def of(name: str) -> DataFrame:
-        return side.select(*[F.col(c).alias(name if c == "doc" else f"{c}_{name}") for c in side.columns])
-
-    differ = F.bit_count(F.col("bits_a_a").bitwiseXOR(F.col("bits_a_b"))) + F.bit_count(
-        F.col("bits_b_a").bitwiseXOR(F.col("bits_b_b")))
-    sizes = F.least("n_shingles_a", "n_shingles_b") >= threshold * F.greatest("n_shingles_a", "n_shingles_b") - 1e-6
-    near = stored(pairs.distinct().join(of("a"), "a").join(of("b"), "b").where((differ <= most) & sizes)
-                  .select("a", "b"), "near-pairs")
-    involved = near.select(F.col("a").alias("doc")).union(near.select("b")).distinct()
-    sets = docs.join(involved, "doc", "left_semi").select("doc", "text").mapInArrow(
-        _full_sets, "doc long, shingles array<long>")
-    sets = stored(sets.dropDuplicates(["doc"]), "near-sets")
-    both = near.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a").join(
+def _least_agreement(threshold: float) -> float:
+    """Equal bytes that the sketches of a pair at the threshold have, but for
+    one pair in 30,000 (four standard deviations)."""
+    equal = threshold + (1 - threshold) / 256
+    return HASHES * equal - 4 * math.sqrt(HASHES * equal * (1 - equal))
+
+
+def _agreement(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(many == one, axis=1)
+
+
+def _reaches(shared: int, x: int, y: int, threshold: float) -> bool:
+    return shared * 10_000 >= (x + y - shared) * round(threshold * 10_000)
+
+
+def _close_pairs(threshold: float):
+    least = _least_agreement(threshold)
+
+    def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in frames:
+            x, y = (np.frombuffer(b"".join(pairs[c]), np.uint8).reshape(len(pairs), HASHES) for c in "xy")
+            yield pairs.loc[np.count_nonzero(x == y, axis=1) >= least, ["a", "b"]]
+
+    return of
+
+
+def _hopeful(threshold: float):
+    """Of the members of a block, those with a partner in another group whose
+    sketch is close enough; ``rare`` members are tried against all others."""
+    least = _least_agreement(threshold)
+
+    def of(block: pd.DataFrame) -> pd.DataFrame:
+        rare, common = block[block.rare], block[~block.rare]
+        sketches = np.frombuffer(b"".join(common.sketch), np.uint8).reshape(len(common), HASHES)
+        groups, hit, mine = common.component.to_numpy(), np.zeros(len(common), bool), np.zeros(len(rare), bool)
+        for i, (sketch, group) in enumerate(zip(rare.sketch, rare.component, strict=True)):
+            near = (_agreement(np.frombuffer(sketch, np.uint8), sketches) >= least) & (groups != group)
+            hit |= near
+            mine[i] = near.any()
+        return pd.concat([rare[mine], common[hit]])[["node", "part", "rare", "doc", "component"]]
+
+    return of
+
+
+def _joining(threshold: float):
+    """Links between the groups of a block, confirmed on full sets. Once a link
+    has joined two groups, no other between them is looked for."""
+
+    def of(block: pd.DataFrame) -> pd.DataFrame:
+        top: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while x in top:
+                x = top[x]
+            return x
+
+        rare, common = block[block.rare], block[~block.rare]
+        sizes, found = common.shingles.map(len).to_numpy(), []
+        docs, groups, sets = common.doc.to_numpy(), common.component.to_numpy(), common.shingles.to_list()
+        for doc, group, x in zip(rare.doc, rare.component, rare.shingles, strict=True):
+            fits = np.minimum(sizes, len(x)) >= threshold * np.maximum(sizes, len(x)) - 1e-6
+            for j in np.flatnonzero(fits & (groups != group)):
+                if root(group) != root(groups[j]):
+                    shared = len(np.intersect1d(x, sets[j], assume_unique=True))
+                    if _reaches(shared, len(x), len(sets[j]), threshold):
+                        top[root(group)] = root(groups[j])
+                        found.append((doc, docs[j]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return of
+
+
+def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc, shingles`` of the wanted documents. The corpus is dealt out by id
+    whatever the number of those, so the step costs alike at every size."""
+    texts = docs.hint("merge").join(wanted.select("doc").distinct(), "doc", "left_semi")
+    return stored(texts.mapInArrow(_full_sets, "doc long, shingles array<long>").dropDuplicates(["doc"]), "near-sets")
+
+
+def _starred(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` whose full sets reach the threshold."""
+    sets = _sets_of(docs, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
+    both = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
+    shared = F.size(F.array_intersect("x", "y")).cast("long")
     union = F.size("x") + F.size("y") - shared
-    percent = round(threshold * 10_000)
-    return both.where(shared.cast("long") * 10_000 >= union.cast("long") * percent).select("a", "b")
+    return both.where(shared * 10_000 >= union * round(threshold * 10_000)).select("a", "b")
+
+
+def _blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of mixed nodes in blocks of about ``LEAF`` rare and ``LEAF``
+    other members. Members outside a node's largest group are rare; in a node's
+    blocks each of them meets every member."""
+    rows = members.join(nodes, "node").withColumn("rare", F.col("component") != F.col("largest"))
+    spread = F.xxhash64("doc", F.lit("block"))
+    down, across = F.ceil(F.col("n_rare") / LEAF), F.ceil(F.col("n") / LEAF)
+    common = rows.select("node", "doc", "component", F.lit(False).alias("rare"), F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), down - 1), lambda i: i * across + F.pmod(spread, across))).alias("part"))
+    rare = rows.where("rare").select("node", "doc", "component", "rare", F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), across - 1), lambda i: F.pmod(spread, down) * across + i)).alias("part"))
+    return common.unionByName(rare)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8,
@@ -171,43 +249,54 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
     lower-cased (A-Z) and split at ASCII blanks. Documents without words, or
     with a null text or id, are linked with nothing and kept. Ids are whole
     numbers; rows that repeat an id and a text belong to one group."""
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bits_a long, bits_b long, least array<int>"),
+        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, least array<int>"),
         "near-signatures")
     same = ["set_a", "set_b", "n_shingles"]
-    real = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(real.groupBy(*same).agg(F.min_by(F.struct(
-        "doc_id", "bits_a", "bits_b", "least"), "doc_id").alias("s")).select(F.col("s.doc_id").alias("doc"), *same,
-        "s.bits_a", "s.bits_b", "s.least"), "near-classes")
+    classes = stored(
+        signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
+        .agg(F.min_by(F.struct("doc_id", "sketch", "least"), "doc_id").alias("s"))
+        .select(F.col("s.doc_id").alias("doc"), *same, "s.sketch", "s.least"), "near-classes")
 
     forest = _Forest(classes, threshold)
     members = stored(forest.first_level(), "near-nodes")
-    crowds = members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("head")).where("n > 1")
+    crowds = members.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(crowds, "node"), "near-members")
-    links = stored(_confirmed(members.where("doc != head").select(F.col("head").alias("a"), F.col("doc").alias("b")),
-                              texts, classes, threshold), "near-links")
+    fame = members.groupBy("doc").agg(F.sum("n").alias("fame"))
+    heads = members.join(fame, "doc").groupBy("node").agg(
+        F.max(F.struct("fame", (-F.col("doc")).alias("id"))).alias("h")).select("node", (-F.col("h.id")).alias("head"))
+    members = members.select("node", "doc")
+    stars = members.join(heads, "node").where("doc != head").select(
+        F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b")).distinct()
+    sketches = classes.select("doc", "sketch", "n_shingles")
+    near = stars.join(sketches.toDF("a", "x", "n"), "a").join(sketches.toDF("b", "y", "m"), "b").where(
+        F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-6)
+    near = stored(near.select("a", "b", "x", "y").mapInPandas(_close_pairs(threshold), "a long, b long"), "near-pairs")
+    links = stored(_starred(near, texts, threshold), "near-links")
+
+    # Only nodes that hold several groups can still hide a link.
+    groups = stored(connected_components(links), "near-groups").withColumnRenamed("node", "doc")
+    hopeful = None
     for level in range(LEVELS):
-        # Only nodes that hold several groups can still hide a link.
-        groups = stored(connected_components(links), "near-groups")
-        members = members.select("node", "doc").join(
-            groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-            "node", "doc", F.coalesce("component", "doc").alias("component"))
-        mixed_nodes = members.groupBy("node").agg(
-            F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        open_members = stored(members.join(mixed_nodes.select("node", "n"), "node"), "near-open")
-        last = level == LEVELS - 1
-        small = open_members if last else open_members.where(F.col("n") <= LEAF)
-        left, right = small.alias("l"), small.alias("r")
-        pairs = left.join(right, F.expr("l.node = r.node and l.doc < r.doc and l.component != r.component")).select(
-            F.col("l.doc").alias("a"), F.col("r.doc").alias("b"))
-        links = stored(links.union(_confirmed(pairs, texts, classes, threshold)), "near-links")
-        members = open_members.where(F.col("n") > LEAF)
-        if last or members.isEmpty():
+        members = members.join(groups, "doc", "left").select("node", "doc", F.coalesce("component", "doc").alias("component"))
+        per_group = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+        nodes = per_group.groupBy("node").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top")).select(
+            "node", "n", F.col("top.component").alias("largest"), (F.col("n") - F.col("top.n")).alias("n_rare")).where("n_rare > 0")
+        if level < LEVELS - 1:
+            crowded = stored(members.join(nodes.where(F.col("n") > LEAF), "node").select("node", "doc"), "near-crowded")
+            nodes = nodes.where(F.col("n") <= LEAF)
+        tried = _blocks(members, nodes).join(classes.select("doc", "sketch"), "doc").groupBy("node", "part").applyInPandas(
+            _hopeful(threshold), "node long, part long, rare boolean, doc long, component long")
+        hopeful = stored(tried if hopeful is None else hopeful.union(tried), "near-hopeful")
+        if level == LEVELS - 1 or crowded.isEmpty():
             break
-        members = stored(forest.next_level(members), "near-nodes")
+        members = stored(forest.next_level(crowded), "near-nodes")
+    joining = hopeful.join(_sets_of(texts, hopeful), "doc").groupBy("node", "part").applyInPandas(
+        _joining(threshold), "a long, b long")
+    links = stored(links.union(joining), "near-links")
 
     groups = connected_components(links)
     named = classes.join(groups, F.col("doc") == F.col("node"), "left").select(

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .decontamination import benchmark_passages
+from .languages import predict_languages, typical_grams
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
+from .neighbours import nearest_neighbours
 from .sharding import even_tree, shard_documents
+from .weak_labels import quality_scores
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +34,31 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of a similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, folder, "documents"), threshold=0.85)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the benchmark items that they repeat, the items as a digest."""
+    found = benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How poor and how toxic each document is, and whether to keep it."""
+    return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents;
+    the others are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    found = predict_languages(docs, typical_grams(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every 20th vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
