@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .class_model import score_texts
 from .decontamination import benchmark_passages
 from .languages import predict_languages, typical_grams
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
+from .repeated_text import remove_repeated_text
 from .sharding import even_tree, shard_documents
 from .weak_labels import quality_scores
 
@@ -62,3 +64,19 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a class model of nine tenths of
+    the documents; the others are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    scored = score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stays when text of earlier documents is cut,
+    with a digest of the rest."""
+    cut = remove_repeated_text(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,8 +1,14 @@
 """Language identification, neighbour search and language-model scores."""
 
+import math
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 
 from linkrank.llm import queries
+from linkrank.llm.class_model import score_texts
 from linkrank.llm.languages import predict_languages, typical_grams
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.sources.tables import read_table
@@ -58,3 +64,35 @@ def test_neighbours_of_odd_vectors(spark):
     got = nearest_neighbours(df, df.where("vec_id = 0 or vec_id < 100")).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(i, 100 + i, 1.0) for i in range(1, 21)]
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def tokens(text):
+    return re.findall(r"[^ \t-\r]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")) + [None]
+
+
+def test_likelihoods_of_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    docs = {r.doc_id: tokens(r.text) for r in read_table(spark, folder, "documents").collect()}
+    held = {i for i in docs if zlib.crc32(str(i).encode()) % 10 == 0}
+    count = Counter(t for i, ts in docs.items() if i not in held for t in ts)
+    total, kinds = sum(count.values()), len(count)
+    score = base = 0
+    for r in queries.document_likelihoods(spark, folder).collect():
+        own = docs[r.doc_id]
+        expected = sum(math.log10((count[t] + 0.1) / (total + 0.1 * (kinds + 1))) for t in own)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            r.doc_id in held, len(own), sum(count[t] > 0 for t in own), total)
+        assert abs(r.base_score - expected) < 1e-6 * abs(expected)
+        if r.held_out:
+            score, base = score + r.score, base + r.base_score
+    assert score > base
+
+
+def test_likelihoods_of_odd_texts(spark):
+    rows = [(1, "a b a b c"), (2, "a b"), (3, None), (3, None), (None, "c c"), (4, "b")]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(0, ""), *enumerate(["a", "b", "c", "zz"], 1), *enumerate(["a a", "a b", "a c", "a zz"], 10)], "doc_id long, text string")
+    p = {r.doc_id: 10 ** r.score for r in score_texts(asked, training).collect()}
+    assert len(p) == 9 and all(0 < x < 1 for x in p.values()) and p[2] > p[4] and p[11] > p[10]
+    assert score_texts(asked.limit(0), training).count() == 0
+    assert score_texts(asked, training.limit(0)).count() == 9
