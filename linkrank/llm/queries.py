@@ -16,6 +16,7 @@ from .languages import predict_languages, typical_grams
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
+from .repeated_lines import remove_repeated_lines
 from .repeated_text import remove_repeated_text
 from .sharding import even_tree, shard_documents
 from .weak_labels import quality_scores
@@ -80,3 +81,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     with a digest of the rest."""
     cut = remove_repeated_text(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
