@@ -20,8 +20,9 @@ Physical design, for link tables far larger than memory:
 * Sources whose fan-out exceeds a partition's fair share ("hot" sources)
   would make one join task do most of the work. Their edges are kept apart,
   spread over all partitions by ``(src, dst)``, and joined to a broadcast of
-  just their ranks. The hot list is capped, so the broadcast has a proven
-  size bound; sources beyond the cap stay on the partitioned path.
+  just their ranks. With ``n`` partitions fewer than ``n`` sources can have
+  more than an ``n``-th of all links, which bounds the broadcast. Hot sources
+  are set apart before the degrees are joined to the links.
 * Pages are keyed in the loop by a 128-bit hash of their name (two
   independent 64-bit xxHash values), so the cached link table, every join
   and every shuffle carry 16-byte keys instead of page names that can run to
@@ -51,11 +52,6 @@ from ..session import checkpoint_dir
 DAMPING = 0.85
 TELEPORT = 0.15
 
-#: At most this many hot sources are broadcast in a round.
-MAX_HOT_SOURCES = 10_000
-#: Sources with fewer distinct targets are never treated as hot.
-MIN_HOT_FANOUT = 10_000
-
 
 def page_key(name) -> "F.Column":
     """128-bit key of a page name: xxHash64 of the name under two seeds."""
@@ -68,8 +64,8 @@ class LinkTable:
 
     ``cold``: ``src, dst, mult, deg`` hash-partitioned by ``src`` into
     ``partitions`` parts and persisted. ``hot``: the same columns for hot
-    sources, spread by pair; ``hot_sources``: their urls (at most
-    :data:`MAX_HOT_SOURCES`). ``sources``: every source once.
+    sources, spread by pair; ``hot_sources``: their urls, fewer than
+    ``partitions``. ``sources``: every source once.
     """
 
     cold: DataFrame
@@ -110,16 +106,30 @@ class LinkTable:
         self.cached.clear()
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_sources(degrees: DataFrame, count: str, n: int) -> DataFrame:
+    """``src`` of the sources that hold more than an ``n``-th of the sum of
+    ``count``; there are fewer than ``n``."""
+    total = degrees.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    return degrees.where(F.col(count) * n > total).select("src")
+
+
+def join_degrees(links: DataFrame, degrees: DataFrame, hot: DataFrame) -> DataFrame:
+    """``links`` with their source's columns of ``degrees``. Links of ``hot``
+    sources meet a broadcast of those few rows where they are, so no task gets
+    all links of one source."""
+    few = F.broadcast(degrees.join(F.broadcast(hot), "src", "left_semi"))
+    rest = links.join(F.broadcast(hot), "src", "left_anti").join(degrees, "src")
+    return rest.unionByName(links.join(few, "src"))
+
+
 def prepare_links(
     edges: DataFrame,
     dedup: bool = True,
     partitions: int | None = None,
-    min_hot_fanout: int = MIN_HOT_FANOUT,
-    max_hot_sources: int = MAX_HOT_SOURCES,
     encode: bool = True,
     copies: str | None = None,
 ) -> LinkTable:
@@ -132,7 +142,7 @@ def prepare_links(
     ``copies`` names a column, ``edges`` already holds distinct pairs with
     their line counts in it (so both modes can share one count).
     """
-    n = partitions or _shuffle_partitions(edges)
+    n = partitions or shuffle_partitions(edges)
     if copies:
         pairs = edges.select("src", "dst", F.col(copies).cast("long").alias("mult"))
     else:
@@ -145,44 +155,25 @@ def prepare_links(
     names = None
     if encode:
         names, pairs = _encode_pages(pairs, n)
-    # Degree per source with a partial aggregate; the join back to the pairs
-    # is a shuffle join that adaptive execution splits for skewed sources.
     degrees = pairs.groupBy("src").agg(
         F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    weighted = pairs.join(degrees.select("src", "deg"), "src")
-
-    total_pairs, top_fanout = degrees.agg(F.sum("fanout"), F.max("fanout")).first()
-    total_pairs = total_pairs or 0
-    threshold = max(min_hot_fanout, -(-total_pairs // n))
-    hot_sources = hot_kept = None
-    if top_fanout is not None and top_fanout > threshold:
-        hot_sources = (
-            degrees.where(F.col("fanout") > threshold)
-            .orderBy(F.col("fanout").desc(), F.col("src"))
-            .limit(max_hot_sources)
-            .select("src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        hot_sources.count()
-        hot_kept = hot_sources
-
-    if hot_sources is None:
-        cold = weighted.repartition(n, "src")
-        hot = None
-    else:
-        # Both lists are bounded by ``max_hot_sources`` rows.
-        cold = weighted.join(F.broadcast(hot_sources), "src", "left_anti").repartition(n, "src")
-        hot = weighted.join(F.broadcast(hot_sources), "src", "left_semi").repartition(n, "src", "dst")
-        hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
+    hot_urls = hot_sources(degrees, "fanout", n).persist(StorageLevel.MEMORY_AND_DISK)
+    known = degrees.select("src", "deg")
+    # The rest has no crowded source, so a plain shuffle join serves it.
+    cold = pairs.join(F.broadcast(hot_urls), "src", "left_anti").join(known, "src").repartition(n, "src")
+    hot = hot_list = None
+    if hot_urls.count():
+        few = F.broadcast(known.join(F.broadcast(hot_urls), "src", "left_semi"))
+        hot = pairs.join(few, "src").repartition(n, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
         hot.count()
-        hot_sources = hot_sources.select(F.col("src").alias("url"))
+        hot_list = hot_urls.select(F.col("src").alias("url"))
     cold = cold.persist(StorageLevel.MEMORY_AND_DISK)
     cold.count()
     counted.unpersist()
     sources = degrees.select("src")
-    cached = [df for df in (cold, hot, hot_kept, degrees, names) if df is not None]
-    return LinkTable(cold, hot, hot_sources, sources, n, dedup, names, cached=cached)
+    cached = [df for df in (cold, hot, hot_urls, degrees, names) if df is not None]
+    return LinkTable(cold, hot, hot_list, sources, n, dedup, names, cached=cached)
 
 
 def _encode_pages(pairs: DataFrame, n: int):

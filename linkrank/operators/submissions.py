@@ -27,17 +27,17 @@ def validate_arguments(submissions: DataFrame) -> DataFrame:
     """
     subs = unique_submissions(submissions)
     argv = F.col("argv")
-    iterations, workers = to_integer(argv[1]), to_integer(argv[6])
+    iterations, workers = to_integer(F.get(argv, F.lit(1))), to_integer(F.get(argv, F.lit(6)))
     reason = (F.when(F.size(argv) != USAGE_ARGS, "usage")
               .when(iterations.isNull(), "iterations")
               .when(workers.isNull(), "workers"))
     job = F.regexp_replace(F.element_at(F.split("script", "/"), -1), r"\.py$", "")
-    label = F.lower(argv[7])
-    base = F.concat_ws("/", job, argv[5], label)
+    label = F.lower(F.get(argv, F.lit(7)))
+    base = F.concat_ws("/", job, F.get(argv, F.lit(5)), label)
     df = subs.select("submission_id", job.alias("job"), reason.alias("reason"), iterations.alias("it"),
-                     workers.alias("wk"), label.alias("label"), argv[5].alias("ex"),
-                     F.concat_ws("/", base, argv[3]).alias("op"),
-                     F.concat_ws("/", base, F.lit("timer"), argv[4]).alias("tp"))
+                     workers.alias("wk"), label.alias("label"), F.get(argv, F.lit(5)).alias("ex"),
+                     F.concat_ws("/", base, F.get(argv, F.lit(3))).alias("op"),
+                     F.concat_ws("/", base, F.lit("timer"), F.get(argv, F.lit(4))).alias("tp"))
     valid = F.col("reason").isNull()
     return df.select(
         "submission_id", "job", valid.alias("valid"), "reason",
@@ -52,13 +52,13 @@ def run_keys(submissions: DataFrame) -> DataFrame:
     lower-cased label and the worker count named by the timer folder."""
     subs = unique_submissions(submissions)
     argv = F.col("argv")
-    valid = (F.size(argv) == USAGE_ARGS) & to_integer(argv[1]).isNotNull() & to_integer(argv[6]).isNotNull()
+    valid = (F.size(argv) == USAGE_ARGS) & to_integer(F.get(argv, F.lit(1))).isNotNull() & to_integer(F.get(argv, F.lit(6))).isNotNull()
     return subs.where(valid).select(
         "submission_id",
         F.regexp_replace(F.element_at(F.split("script", "/"), -1), r"\.py$", "").alias("job"),
-        argv[5].alias("execution"), F.lower(argv[7]).alias("partitioner"),
-        F.regexp_extract(argv[4], r"^timer-([0-9]+)workers$", 1).try_cast("int").alias("workers"),
-        to_integer(argv[1]).alias("iterations"))
+        F.get(argv, F.lit(5)).alias("execution"), F.lower(F.get(argv, F.lit(7))).alias("partitioner"),
+        F.regexp_extract(F.get(argv, F.lit(4)), r"^timer-([0-9]+)workers$", 1).try_cast("int").alias("workers"),
+        to_integer(F.get(argv, F.lit(1))).alias("iterations"))
 
 
 def cluster_worker_mismatch(submissions: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def cluster_worker_mismatch(submissions: DataFrame) -> DataFrame:
     subs = unique_submissions(submissions)
     argv = F.col("argv")
     m = F.regexp_extract("cluster", r"-([0-9]+)w$", 1).try_cast("int")
-    w = to_integer(argv[6])
+    w = to_integer(F.get(argv, F.lit(6)))
     return subs.where((F.size(argv) == USAGE_ARGS) & F.col("cluster").rlike(r"-[0-9]+w$") & w.isNotNull()
                       & (m != w)).select("submission_id", "cluster", m.alias("cluster_workers"),
                                          w.alias("argv_workers"))
@@ -94,6 +94,8 @@ def restart_chains(submissions: DataFrame, max_steps: int = 64) -> DataFrame:
         parent = moved.drop("changed")
         if not moved.where("changed").limit(1).count():
             break
+    else:
+        raise ValueError("retry_of names form a cycle")
     last = F.max(F.struct("submitted_at", "submission_id"))
     return (parent.groupBy("root").agg(F.count(F.lit(1)).alias("attempts"), last.alias("last"))
             .where(F.col("attempts") >= 2)

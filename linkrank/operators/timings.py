@@ -181,7 +181,7 @@ def scaling_series(means: DataFrame) -> DataFrame:
 def speedup_report(means: DataFrame) -> DataFrame:
     """Speedup and efficiency of each cell against its one-worker mean."""
     base = means.where(F.col("workers") == 1).select("job", "partitioner", F.col("mean_s").alias("base_s"))
-    speedup = F.col("base_s") / F.col("mean_s")
+    speedup = F.try_divide("base_s", "mean_s")
     return means.join(base, ["job", "partitioner"], "left").select(
         *CELL_KEY, "mean_s", speedup.alias("speedup"), (speedup / F.col("workers")).alias("efficiency"))
 
@@ -191,7 +191,7 @@ def _pair_means(means: DataFrame, key: list[str], split: str, first: str, second
     a = means.where(F.col(split) == first).select(*key, F.col("mean_s").alias(names[0]))
     b = means.where(F.col(split) == second).select(*key, F.col("mean_s").alias(names[1]))
     both = a.join(b, key, "full_outer")
-    return both.select(*key, names[0], names[1], (F.col(names[0]) / F.col(names[1])).alias(names[2]))
+    return both.select(*key, names[0], names[1], F.try_divide(names[0], names[1]).alias(names[2]))
 
 
 def partitioner_effect(means: DataFrame) -> DataFrame:

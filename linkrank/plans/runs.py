@@ -83,20 +83,22 @@ def runtime_predictor(spark: SparkSession, folder: str, iterations: int = 10,
 def merge_timing_history(spark: SparkSession, listing: DataFrame, root: str) -> DataFrame:
     """Upsert the runs of ``listing`` into the timing history at ``root``.
 
-    Keyed by job, execution, partitioner and workers; per key the row from
-    the most recently written timer file wins, so merging the same listing
-    again, or in any order or batches, leaves the history unchanged."""
-    chosen = T.chosen_timer_files(listing).where(F.col("elapsed_s").isNotNull())
+    Keyed by job, execution, partitioner and workers. Per key the timer file
+    with the greatest path decides, in its latest version, even when it holds
+    no number; the history keeps it so that merging the same listing again, or
+    in any order or batches, gives the same runs."""
+    chosen = T.chosen_timer_files(listing)
     stamped = chosen.join(listing.select("path", "updated_at"), "path").select(
-        *T.RUN_KEY, "elapsed_s", "updated_at")
+        *T.RUN_KEY, "path", "elapsed_s", "updated_at")
     current = history.latest(spark, root)
     versions = history.committed_versions(spark, root)
     merged = stamped if current is None else current.unionByName(stamped)
-    best = F.max(F.struct("updated_at", "elapsed_s"))
+    best = F.max(F.struct("path", "updated_at", "elapsed_s"))
     table = merged.groupBy(*T.RUN_KEY).agg(best.alias("b")).select(
-        *T.RUN_KEY, "b.elapsed_s", "b.updated_at")
+        *T.RUN_KEY, "b.path", "b.elapsed_s", "b.updated_at")
     history.commit(table, root, (versions[-1] + 1) if versions else 0)
-    return history.latest(spark, root)
+    return history.latest(spark, root).where(F.col("elapsed_s").isNotNull()).select(
+        *T.RUN_KEY, "elapsed_s", "updated_at")
 
 
 def timing_history_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def write_ranks_csv(ranks: DataFrame, path: str) -> None:
 
     Ranks should already be materialised: only the final write runs in a
     single task, never the ranking itself."""
-    ranks.select("url", "rank").coalesce(1).write.mode("overwrite").csv(path)
+    ranks.select("url", "rank").coalesce(1).write.mode("overwrite").option("escape", '"').csv(path)
 
 
 def rank_tuple_line(url, rank):

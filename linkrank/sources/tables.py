@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions import schemas
 
@@ -18,12 +17,12 @@ def link_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Splitting lines is the costliest per-row step. When the dump arrives in
     fewer parts than the session has cores (one large file with few row
-    groups), the lines are spread by hash first; a dump stored in many files
+    groups), the lines are spread evenly first; a dump stored in many files
     is read as it is."""
     lines = read_table(spark, folder, "link_lines")
     cores = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, F.xxhash64("value"))
+        lines = lines.repartition(cores)
     return lines
 
 

@@ -59,7 +59,7 @@ def test_hot_sources_give_same_ranks(spark, dedup):
     # Every source with two or more targets goes to the broadcast path.
     edges = edges_of(spark, "dup").unionByName(edges_of(spark, "basic"))
     plain = as_dict(pagerank(edges, 10, dedup=dedup))
-    hot = as_dict(pagerank(edges, 10, dedup=dedup, min_hot_fanout=1))
+    hot = as_dict(pagerank(edges, 10, dedup=dedup, partitions=64))
     assert plain.keys() == hot.keys()
     for url in plain:
         assert hot[url] == pytest.approx(plain[url], abs=1e-12)
@@ -85,12 +85,12 @@ def test_negative_rounds_return_round_zero(spark):
 
 
 def _round_exchanges(node) -> int:
-    """Exchanges of the round itself; cached link-table scans are leaves."""
+    """Shuffles of the round itself; cached link-table scans are leaves."""
     name = node.nodeName()
     if name == "InMemoryTableScan":
         return 0
     children = node.children()
-    return ("Exchange" in name) + sum(_round_exchanges(children.apply(i)) for i in range(children.size()))
+    return (name == "Exchange") + sum(_round_exchanges(children.apply(i)) for i in range(children.size()))
 
 
 def test_round_plan_moves_no_link_rows(spark):
@@ -115,8 +115,8 @@ def test_hashed_keys_give_same_ranks_as_names(spark, dedup):
     assert all(hashed[u] == pytest.approx(named[u], abs=1e-12) for u in named)
 
 
-@pytest.mark.parametrize("hot", [10**9, 1])
-def test_ranking_leaves_nothing_cached(spark, hot):
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_ranking_leaves_nothing_cached(spark, partitions):
     before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
-    pagerank(edges_of(spark, "dup").unionByName(edges_of(spark, "basic")), 3, min_hot_fanout=hot).collect()
+    pagerank(edges_of(spark, "dup").unionByName(edges_of(spark, "basic")), 3, partitions=partitions).collect()
     assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
