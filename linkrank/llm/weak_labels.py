@@ -212,7 +212,7 @@ def _fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     frame = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *frames], ignore_index=True)
     given = frame.toxic.fillna(-1).to_numpy(dtype=np.int64)
     seen, first = [], []
-    for piece in packed_texts(pa.array(frame.text, pa.string())):
+    for piece in packed_texts(pa.array(frame.text.tolist(), pa.string())):
         seen.append(look(piece))
         first.append(piece.first)
     markers = [_markers([(s.text_of[k] + f, s.hashes[k]) for s, f in zip(seen, first, strict=True)], given)
