@@ -7,9 +7,11 @@ table, and what it finds there is ranked exactly."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -21,7 +23,7 @@ from .tables import stored
 #: ten such neighbours or more, all of them nearly every one.
 TABLES = 8
 PROBED = 0.15
-#: Vectors of a cell that one task ranks at a time.
+#: Vectors of a cell that one task ranks at a time, and queries that it ranks them for.
 BLOCK = 4096
 
 
@@ -109,12 +111,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20,
     rows = clean(vectors)
     by_id = Window.partitionBy("vector").orderBy("id")
     rows = stored(rows.withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k + 1).drop("_n"), "vectors")
+    wanted = stored(clean(queries), "vector-queries")
     blocks = max(1, -(-rows.count() * TABLES // (BLOCK * 64)))
-    schema = "cell long, id long, vector array<double>"
-    index = rows.mapInPandas(_cells(False), schema).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    asked = clean(queries).mapInPandas(_cells(True), schema).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = asked.groupBy("cell", "block").cogroup(index.groupBy("cell", "block")).applyInPandas(
+    rounds = max(1, math.ceil(wanted.count() * PROBED / BLOCK))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    # A cell's vectors and the queries that probe it are both split, and each part
+    # of the one meets each part of the other.
+    schema, part = "cell long, id long, vector array<double>", ["cell", "block", "round"]
+    index = rows.mapInPandas(_cells(False), schema).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("round", every(rounds))
+    asked = wanted.mapInPandas(_cells(True), schema).withColumn("block", every(blocks)).withColumn(
+        "round", F.pmod(F.xxhash64("id", F.lit("query")), F.lit(rounds)).cast("long"))
+    found = asked.groupBy(*part).cogroup(index.groupBy(*part)).applyInPandas(
         _ranked(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn(
