@@ -145,7 +145,11 @@ def _least_agreement(threshold: float) -> float:
 
 
 def _agreement(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(many == one, axis=1)
+    """Equal bytes of two sketches, for each row. Eight bytes are added at a time."""
+    lanes = (many == one).view(_U).sum(axis=1, dtype=_U)
+    pairs = _U(0x00FF00FF00FF00FF)
+    lanes = (lanes & pairs) + (lanes >> _U(8) & pairs)
+    return (lanes * _U(0x0001000100010001) >> _U(48)).astype(np.int64)
 
 
 def _reaches(shared: int, x: int, y: int, threshold: float) -> bool:
@@ -165,16 +169,19 @@ def _close_pairs(threshold: float):
 
 def _hopeful(threshold: float):
     """Of the members of a block, those with a partner in another group whose
-    sketch is close enough; ``rare`` members are tried against all others."""
+    sketch is close enough; ``rare`` members are tried against all others whose
+    sets have a size that lets the two be similar."""
     least = _least_agreement(threshold)
 
     def of(block: pd.DataFrame) -> pd.DataFrame:
-        rare, common = block[block.rare], block[~block.rare]
+        rare, common = block[block.rare], block[~block.rare].sort_values("n_shingles")
         sketches = np.frombuffer(b"".join(common.sketch), np.uint8).reshape(len(common), HASHES)
         groups, hit, mine = common.component.to_numpy(), np.zeros(len(common), bool), np.zeros(len(rare), bool)
-        for i, (sketch, group) in enumerate(zip(rare.sketch, rare.component, strict=True)):
-            near = (_agreement(np.frombuffer(sketch, np.uint8), sketches) >= least) & (groups != group)
-            hit |= near
+        first = np.searchsorted(common.n_shingles, rare.n_shingles * threshold - 1e-6)
+        last = np.searchsorted(common.n_shingles, rare.n_shingles / threshold + 1e-6, "right")
+        for i, (sketch, group, a, b) in enumerate(zip(rare.sketch, rare.component, first, last, strict=True)):
+            near = (_agreement(np.frombuffer(sketch, np.uint8), sketches[a:b]) >= least) & (groups[a:b] != group)
+            hit[a:b] |= near
             mine[i] = near.any()
         return pd.concat([rare[mine], common[hit]])[["node", "part", "rare", "doc", "component"]]
 
@@ -288,7 +295,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
         if level < LEVELS - 1:
             crowded = stored(members.join(nodes.where(F.col("n") > LEAF), "node").select("node", "doc"), "near-crowded")
             nodes = nodes.where(F.col("n") <= LEAF)
-        tried = _blocks(members, nodes).join(classes.select("doc", "sketch"), "doc").groupBy("node", "part").applyInPandas(
+        tried = _blocks(members, nodes).join(sketches, "doc").groupBy("node", "part").applyInPandas(
             _hopeful(threshold), "node long, part long, rare boolean, doc long, component long")
         hopeful = stored(tried if hopeful is None else hopeful.union(tried), "near-hopeful")
         if level == LEVELS - 1 or crowded.isEmpty():
