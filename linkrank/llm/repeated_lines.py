@@ -4,7 +4,9 @@ An exact set-similarity join (Xiao et al., "Efficient similarity joins for near
 duplicate detection") finds all pairs of lines whose sets of words reach a Jaccard
 similarity. With words in order of rarity, two such lines share a word among their
 first few, so only those are joined; sizes and the places of the shared word rule
-out most pairs, and the others are verified on their whole sets.
+out many pairs, a bitmap of the words nearly all others (Sandes et al., "Bitmap
+filter: speeding up exact set similarity joins with bitwise operations"), and the
+rest are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -45,10 +47,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
 
+def _bits(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bit of each word among 128, as two halves of which one is 0."""
+    bit = np.uint64(1) << (words & np.uint64(63))
+    upper = (words & np.uint64(64)) > 0
+    return np.where(upper, np.uint64(0), bit), np.where(upper, bit, np.uint64(0))
+
+
 def _line_sets(counts):
-    """Each line with words: its document and number, two hashes of its set, and
-    the set in order of rarity. Words are told apart by 32 bits here, which
-    misjudges one word in some hundred million lines."""
+    """Each line with words: its document and number, two hashes of its set, its
+    bitmap in two halves, and the set in order of rarity. Every word flips one bit,
+    so two sets differ in at least as many words as their bitmaps do in bits.
+    Words are told apart by 32 bits here, which misjudges one word in some hundred
+    million lines."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
@@ -63,13 +74,15 @@ def _line_sets(counts):
                 words, line = words[once], line[once]
                 first = np.flatnonzero(np.append(True, line[1:] != line[:-1])) if len(line) else np.zeros(0, np.int64)
                 a, b = (np.add.reduceat(x, first) if len(first) else np.zeros(0, np.uint64) for x in (words, mixed(words)))
+                low, high = (np.bitwise_xor.reduceat(x, first) if len(first) else np.zeros(0, np.uint64) for x in _bits(words))
                 text = np.searchsorted(lines, line[first], "right") - 1
                 yield pa.RecordBatch.from_arrays([
                     pa.array(docs[piece.first + text]), pa.array(line[first] - lines[text]),
                     pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
+                    pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)),
                                              pa.array(words.astype(np.uint32).view(np.int32)))],
-                    ["doc", "line", "a", "b", "words"])
+                    ["doc", "line", "a", "b", "low", "high", "words"])
 
     return of
 
@@ -93,30 +106,37 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8,
     table[counted.slot.to_numpy(np.int64)] = counted.n
     counts = spark.sparkContext.broadcast(table)
 
-    place = F.struct("doc", "line")
-    lines = real.mapInArrow(_line_sets(counts), "doc long, line long, a long, b long, words array<int>")
-    # Lines with equal sets are one; its first place speaks for it.
-    sets = stored(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.first("words").alias("words")), "line-sets")
+    lines = stored(real.mapInArrow(
+        _line_sets(counts), "doc long, line long, a long, b long, low long, high long, words array<int>"), "lines")
     size = F.size("words")
     # A set shares a word with any similar one within its first few words.
     few = size - F.ceil(size * threshold - 1e-9) + 1
-    rare = sets.where(size >= threshold / (1 - threshold) - 1e-6 if threshold < 1 else F.lit(False)).select(
-        "a", "b", "first", size.alias("n"), F.posexplode(F.slice("words", 1, few.cast("int"))).alias("at", "word"))
+    # Lines with equal sets are one; its first place speaks for it.
+    place = F.struct("doc", "line")
+    sets = stored(lines.select("a", "b", F.struct(
+        "doc", "line", size.alias("n"), "low", "high", F.slice("words", 1, few.cast("int")).alias("rarest")).alias("line")).groupBy(
+            "a", "b").agg(F.min("line").alias("first")).select("a", "b", "first.*"), "line-sets")
+    rare = sets.where(F.col("n") >= threshold / (1 - threshold) - 1e-6 if threshold < 1 else F.lit(False)).select(
+        place.alias("first"), "n", "low", "high", F.posexplode("rarest").alias("at", "word"))
     x, y = rare.alias("x"), rare.alias("y")
-    # What can still be shared: the word itself and what follows it in both.
+    # What must be shared, and what can be: the word itself and what follows it in both.
     need = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-6
+    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
     pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.first") < F.col("y.first"))
                    & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-6)
-                   & (F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need))
-    pairs = stored(pairs.select(F.col("x.a").alias("xa"), F.col("x.b").alias("xb"), F.col("y.a").alias("a"), F.col("y.b").alias("b")).distinct(), "line-pairs")
-    both = pairs.join(sets.select("a", "b", F.col("words").alias("v")), ["a", "b"]).join(
-        sets.select(F.col("a").alias("xa"), F.col("b").alias("xb"), F.col("words").alias("w")), ["xa", "xb"])
+                   & (F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need)
+                   & (differing <= F.col("x.n") + F.col("y.n") - 2 * need))
+    pairs = stored(pairs.select(F.col("x.first").alias("early"), F.col("y.first").alias("late")).distinct(), "line-pairs")
+    both = pairs.join(lines.select(place.alias("late"), F.col("words").alias("v")), "late").join(
+        lines.select(place.alias("early"), F.col("words").alias("w")), "early")
     shared = F.size(F.array_intersect("v", "w"))
-    similar = both.where(shared >= threshold * (F.size("v") + F.size("w") - shared) - 1e-9).select("a", "b").distinct()
+    similar = both.where(shared >= threshold * (F.size("v") + F.size("w") - shared) - 1e-9).select(
+        "late.*", F.lit(True).alias("late")).distinct()
 
-    places = real.mapInArrow(_line_sets(counts), "doc long, line long, a long, b long, words array<int>").select("doc", "line", "a", "b")
-    firsts = sets.select("a", "b", "first").join(similar.withColumn("late", F.lit(True)), ["a", "b"], "left")
-    removed = places.join(firsts, ["a", "b"]).where(F.coalesce("late", F.lit(False)) | (place > F.col("first")))
+    firsts = sets.select("a", "b", "doc", "line").join(similar, ["doc", "line"], "left").select(
+        "a", "b", place.alias("first"), "late")
+    removed = lines.select("doc", "line", "a", "b").join(firsts, ["a", "b"]).where(
+        F.coalesce("late", F.lit(False)) | (place > F.col("first")))
     removed = stored(removed.groupBy("doc").agg(F.collect_set("line").alias("gone")), "removed-lines")
     parts = F.split("text", "\n", -1)
     gone = F.coalesce("gone", F.array().cast("array<bigint>"))
