@@ -156,24 +156,35 @@ def _first_documents(passages: list[bytes], first: np.ndarray) -> pa.Array:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare passages, which come sorted by gram, some whole grams at a time."""
+    """Compare passages, which come sorted by gram, some whole grams at a time. The
+    windows of a passage that has its gram to itself are in no other passage, so
+    the first document with the passage is the first with each of them."""
     held: list[tuple[int, int, int, bytes]] = []
     size = 0
 
-    def flush() -> pa.RecordBatch:
-        _, keys, first, passages = zip(*held, strict=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), _first_documents(list(passages), np.array(first))], ["passage_key", "firsts"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        grams, keys, first = (np.array([row[k] for row in held], np.int64) for k in range(3))
+        passages = np.array([row[3] for row in held], object)
+        new = np.concatenate([[True], grams[1:] != grams[:-1], [True]])
+        alone = new[1:] & new[:-1]
+        if alone.any():
+            counts = np.array([len(p) - LENGTH + 1 for p in passages[alone]])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[alone]), pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(np.repeat(first[alone], counts)))],
+                ["passage_key", "firsts"])
+        if not alone.all():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[~alone]), _first_documents(list(passages[~alone]), first[~alone])], ["passage_key", "firsts"])
 
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
             if size >= SORTED_BYTES and row[0] != held[-1][0]:
-                yield flush()
+                yield from flush()
                 held, size = [], 0
             held.append(row)
             size += len(row[3])
     if held:
-        yield flush()
+        yield from flush()
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
