@@ -247,6 +247,12 @@ def _blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return common.unionByName(rare)
 
 
+def _dealt(blocks: DataFrame) -> DataFrame:
+    """Blocks dealt over all shuffle partitions. They are small but take long to
+    compare, so Spark, which goes by size, would put many or all into one task."""
+    return blocks.repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "part")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents that links of at least ``threshold`` connect.
@@ -295,13 +301,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
         if level < LEVELS - 1:
             crowded = stored(members.join(nodes.where(F.col("n") > LEAF), "node").select("node", "doc"), "near-crowded")
             nodes = nodes.where(F.col("n") <= LEAF)
-        tried = _blocks(members, nodes).join(sketches, "doc").groupBy("node", "part").applyInPandas(
+        tried = _dealt(_blocks(members, nodes).join(sketches, "doc")).groupBy("node", "part").applyInPandas(
             _hopeful(threshold), "node long, part long, rare boolean, doc long, component long")
         hopeful = stored(tried if hopeful is None else hopeful.union(tried), "near-hopeful")
         if level == LEVELS - 1 or crowded.isEmpty():
             break
         members = stored(forest.next_level(crowded), "near-nodes")
-    joining = hopeful.join(_sets_of(texts, hopeful), "doc").groupBy("node", "part").applyInPandas(
+    joining = _dealt(hopeful.join(_sets_of(texts, hopeful), "doc")).groupBy("node", "part").applyInPandas(
         _joining(threshold), "a long, b long")
     links = stored(links.union(joining), "near-links")
 
