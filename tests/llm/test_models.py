@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from linkrank.llm import queries
+from linkrank.llm import class_model, queries
 from linkrank.llm.class_model import score_texts
 from linkrank.llm.languages import predict_languages, typical_grams
 from linkrank.llm.neighbours import nearest_neighbours
@@ -96,3 +96,29 @@ def test_likelihoods_of_odd_texts(spark):
     assert len(p) == 9 and all(0 < x < 1 for x in p.values()) and p[2] > p[4] and p[11] > p[10]
     assert score_texts(asked.limit(0), training).count() == 0
     assert score_texts(asked, training.limit(0)).count() == 9
+
+
+def test_words_beyond_the_clustered_ones_have_classes(spark, monkeypatch):
+    """Made up for the test: rare words that stand only between "le" and "of", or
+    only between "un" and "to", after 4,200 others that are more frequent."""
+    frames = ("le", "x", "of"), ("un", "y", "to")
+    texts = [f"{a} {kind}{i % 10} {b}" for a, kind, b in frames for i in range(500)]
+    texts += [f"{a} rare{kind}{i % 20} {b}" for a, kind, b in frames for i in range(80)]
+    texts += [" ".join(f"filler{i}" for i in range(n, 4200, 7)) for n in range(7)] * 6
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "le rarex1 of"), (1, "un rarex1 to"), (2, "un rarey1 to"), (3, "le rarey1 of"),
+                                   (4, "le rarex1 rarey1 new of new"), (5, "rarex2"), (6, "")], "doc_id long, text string")
+
+    def gains():
+        return {r.doc_id: r.score - r.base_score for r in score_texts(asked, training).collect()}
+
+    held = gains()
+    assert held[0] > held[1] + 1 and held[2] > held[3] + 1
+    # Words that tasks don't hold are looked up, with the same result.
+    monkeypatch.setattr(class_model, "FREQUENT", class_model.CLUSTERED)
+    looked_up = gains()
+    assert all(abs(held[i] - looked_up[i]) < 1e-6 for i in range(7))
+
+
+def test_larger_corpora_have_more_classes():
+    assert class_model.class_count(1000) == 64 < class_model.class_count(10**8) < class_model.class_count(10**11)
