@@ -8,7 +8,7 @@ one adds each document's shard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.decontamination import benchmark_passages
@@ -46,11 +46,19 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return _without(docs, benchmark_passages(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
 
 
+def _fingerprint(docs: DataFrame) -> Column:
+    """128 bits that tell rows apart by all their columns, as ids can be null or repeat."""
+    values = [x for c in docs.columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("second"), *values).alias("b"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, up to twice."""
-    times = stored(mix_sources(docs).where("epochs > 0 and doc_id is not null").groupBy("doc_id").agg(
-        F.max("epochs").alias("_times")), "mix-times").withColumnRenamed("doc_id", "_id")
-    taken = docs.join(times, F.col("doc_id") == F.col("_id"))
+    """Each document as often as the mix of sources takes it, up to twice. Equal
+    rows are kept once and repeated as often as all of them are taken."""
+    rows = docs.withColumn("_row", _fingerprint(docs))
+    times = stored(mix_sources(rows, id_col="_row").where("epochs > 0").groupBy("_row").agg(
+        F.sum("epochs").cast("int").alias("_times")), "mix-times")
+    taken = rows.dropDuplicates(["_row"]).join(times, "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
