@@ -3,7 +3,8 @@
 A fast pseudo-rotation (random signs and a Hadamard transform, three times) turns
 a unit vector; its cell is the signed axis it comes closest to. Several tables
 rotate differently. A query looks into the cells of its nearest axes in every
-table, and what it finds there is ranked exactly."""
+table, and what it finds there is ranked exactly. If that is too little, it looks
+into more cells, in the end into all."""
 
 from __future__ import annotations
 
@@ -46,18 +47,19 @@ def _rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def _cells(probing: bool):
-    """One row for each vector and cell: its own, or those that a query probes."""
+def _cells(share: float = 0.0):
+    """One row for each vector and cell: its own, or the ``share`` of all cells
+    that a query probes. One table is enough to look into every cell."""
 
     def of(frames):
         for frame in frames:
             if not len(frame):
                 continue
             vectors = np.stack(frame.vector.to_numpy()).astype(float)
-            for table in range(TABLES):
+            for table in range(TABLES if share < 1 else 1):
                 turned = _rotated(vectors, table)
                 axes = np.concatenate([turned, -turned], axis=1)
-                take = max(1, round(PROBED * axes.shape[1])) if probing else 1
+                take = max(1, round(share * axes.shape[1]))
                 near = np.argpartition(-axes, take - 1, axis=1)[:, :take]
                 rows = np.repeat(np.arange(len(frame)), take)
                 yield pd.DataFrame({"cell": table * axes.shape[1] + near.reshape(-1), "id": frame.id.to_numpy()[rows],
@@ -113,20 +115,33 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20,
     rows = stored(rows.withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k + 1).drop("_n"), "vectors")
     wanted = stored(clean(queries), "vector-queries")
     blocks = max(1, -(-rows.count() * TABLES // (BLOCK * 64)))
-    rounds = max(1, math.ceil(wanted.count() * PROBED / BLOCK))
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
-    # A cell's vectors and the queries that probe it are both split, and each part
-    # of the one meets each part of the other.
     schema, part = "cell long, id long, vector array<double>", ["cell", "block", "round"]
-    index = rows.mapInPandas(_cells(False), schema).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("round", every(rounds))
-    asked = wanted.mapInPandas(_cells(True), schema).withColumn("block", every(blocks)).withColumn(
-        "round", F.pmod(F.xxhash64("id", F.lit("query")), F.lit(rounds)).cast("long"))
-    found = asked.groupBy(*part).cogroup(index.groupBy(*part)).applyInPandas(
-        _ranked(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn(
-        "rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def search(asking: DataFrame, share: float) -> DataFrame:
+        # A cell's vectors and the queries that probe it are both split, and each
+        # part of the one meets each part of the other.
+        rounds = max(1, math.ceil(asking.count() * share / BLOCK))
+        index = rows.mapInPandas(_cells(), schema).withColumn(
+            "block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("round", every(rounds))
+        asked = asking.mapInPandas(_cells(share), schema).withColumn("block", every(blocks)).withColumn(
+            "round", F.pmod(F.xxhash64("id", F.lit("query")), F.lit(rounds)).cast("long"))
+        found = asked.groupBy(*part).cogroup(index.groupBy(*part)).applyInPandas(
+            _ranked(k), "query_id long, vec_id long, score double")
+        return stored(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn(
+            "rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"), "neighbours")
+
+    share, out = PROBED, search(wanted, PROBED)
+    while share < 1:
+        full = out.where(F.col("rank") == k)
+        wanted = stored(wanted.join(full, F.col("id") == F.col("query_id"), "left_anti"), "vector-queries")
+        if wanted.isEmpty():
+            break
+        share = min(1.0, 3 * share)
+        more = search(wanted, share)
+        out = out.join(wanted.select("id").distinct(), F.col("query_id") == F.col("id"), "left_anti").unionByName(more)
+    return out

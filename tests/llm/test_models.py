@@ -66,6 +66,13 @@ def test_neighbours_of_odd_vectors(spark):
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_neighbours_in_small_tables(spark):
+    vectors = np.random.RandomState(0).normal(size=(15, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = Counter(r.query_id for r in nearest_neighbours(df, df).collect())
+    assert got == {i: 14 for i in range(15)}
+
+
 def tokens(text):
     return re.findall(r"[^ \t-\r]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")) + [None]
 
