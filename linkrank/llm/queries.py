@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .class_model import score_texts
 from .decontamination import benchmark_passages
+from .filter_audit import audit_filters, failed_filters
 from .languages import predict_languages, typical_grams
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
@@ -86,3 +87,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier one."""
     return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order, and how many good
+    and toxic documents each step costs. A document counts as good or toxic if any
+    of its labels says so."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(failed_filters(docs).join(labels, "doc_id", "left"), "ABCDE", "part",
+                         {"good_lost": "good", "toxic_lost": "toxic"})
