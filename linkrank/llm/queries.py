@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_folder
 from ..sources.tables import read_table
 from .class_model import score_texts
 from .decontamination import benchmark_passages
@@ -20,6 +21,8 @@ from .neighbours import nearest_neighbours
 from .repeated_lines import remove_repeated_lines
 from .repeated_text import remove_repeated_text
 from .sharding import even_tree, shard_documents
+from .token_files import read_token_files, write_token_files
+from .vocabularies import tokenizer_file
 from .weak_labels import quality_scores
 
 
@@ -98,3 +101,12 @@ def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     return audit_filters(failed_filters(docs).join(labels, "doc_id", "left"), "ABCDE", "part",
                          {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def documents_as_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in the token files of the corpus, with a
+    checksum of what the files hold."""
+    files = fresh_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end=2)
+    return read_token_files(spark, files).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
