@@ -21,6 +21,7 @@ from .neighbours import nearest_neighbours
 from .repeated_lines import remove_repeated_lines
 from .repeated_text import remove_repeated_text
 from .sharding import even_tree, shard_documents
+from .token_alignment import align_tokenizers
 from .token_files import read_token_files, write_token_files
 from .vocabularies import tokenizer_file
 from .weak_labels import quality_scores
@@ -110,3 +111,14 @@ def documents_as_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(read_table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end=2)
     return read_token_files(spark, files).select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def aligned_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers meet in each document, the groups as a
+    digest of ``a1,a2|b1;a3|b2,b3``."""
+    aligned = align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    n = F.size("groups").cast("long")
+    written = F.array_join(F.transform("groups", lambda g: F.concat(
+        F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ","))), ";")
+    return aligned.select("doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), "n_best", "count_sum",
+                          F.when(n > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"))
