@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Blanks and U+0009 to U+000D part words.
@@ -68,13 +68,14 @@ def audit_filters(rows: DataFrame, filters: Sequence[str], part: str, losses: Ma
         total(there & ~fails).alias("kept"), total(there & fails).alias("removed"), total(~there & fails).alias("redundant"),
         total(F.col("mask") == bit(F.col("filter"))).alias("unique_fails"),
         *[total(there & fails, f"_{new}").alias(new) for new in losses])
-    weights = spark.createDataFrame(lattice_edges(n), "state int, filter int, orders long")
-    shapley = edges.join(F.broadcast(weights), ["state", "filter"]).groupBy("part", "filter").agg(
-        F.sum(F.col("removed") * F.col("orders")).alias("shapley"))
+    weights = F.broadcast(spark.createDataFrame(lattice_edges(n), "state int, filter int, orders long"))
+    # A window rather than a second aggregate, which would read the texts again.
+    shapley = F.sum(F.col("removed") * F.col("orders")).over(Window.partitionBy("part", "filter"))
+    weighted = edges.join(weights, ["state", "filter"]).withColumn("shapley", shapley)
     ways = [("".join(filters[f] for f in order), at + 1, sum(1 << f for f in order[:at]), f)
             for order in permutations(range(n)) for at, f in enumerate(order)]
     orders = F.broadcast(spark.createDataFrame(ways, "filter_order string, step int, state int, filter int"))
-    return edges.join(shapley, ["part", "filter"]).join(orders, ["state", "filter"]).select(
+    return weighted.join(orders, ["state", "filter"]).select(
         "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", *losses, "shapley")
 
 
