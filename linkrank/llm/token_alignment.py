@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .tables import stored
-from .vocabularies import byte_level_tokenizer, text_chunks
+from .vocabularies import byte_level_bytes, byte_level_encoder, text_chunks
 
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
@@ -58,21 +58,6 @@ def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], lis
     return sizes_a, sizes_b
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as the characters of the same number
-    and the others, in order, as those from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
-def _byte_level_bytes(tokenizer) -> list[bytes]:
-    """The bytes of each id of a byte-level tokenizer."""
-    code, specials = _byte_of_character(), tokenizer.get_added_tokens_decoder()
-    return [specials[i].content.encode() if i in specials else bytes(code[c] for c in tokenizer.id_to_token(i))
-            for i in range(tokenizer.get_vocab_size())]
-
-
 def _piece_bytes(model) -> list[bytes]:
     """The bytes of each id of a sentencepiece model."""
     return [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
@@ -83,16 +68,15 @@ def _align(byte_level, pieces):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        first, second = byte_level_tokenizer(byte_level.value, plain_specials=True), SentencePieceProcessor(model_proto=pieces.value)
-        bytes_a, bytes_b = _byte_level_bytes(first), _piece_bytes(second)
+        first, second = byte_level_encoder(byte_level.value, plain_specials=True), SentencePieceProcessor(model_proto=pieces.value)
+        bytes_a, bytes_b = byte_level_bytes(first.tokenizer), _piece_bytes(second)
         sizes_a, sizes_b = (np.array([len(t) for t in table], np.int32) for table in (bytes_a, bytes_b))
         for batch in batches:
             for ids, texts in text_chunks(batch.column(0), batch.column(1)):
                 rows = []
-                for text, found, b in zip(texts, first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False),
-                                          second.encode(texts, num_threads=1)):
-                    a, whole = found.ids, (" " + text).encode()
-                    if not text or b"".join([bytes_a[t] for t in a]) != whole or b"".join([bytes_b[t] for t in b]) != whole:
+                for text, a, b in zip(texts, first.encode([" " + t for t in texts]), second.encode(texts, num_threads=1)):
+                    whole = (" " + text).encode()
+                    if not text or b"".join([bytes_a[t] for t in a.tolist()]) != whole or b"".join([bytes_b[t] for t in b]) != whole:
                         rows.append(([], [], [], []))
                     else:
                         rows.append((a, b, *token_groups(np.cumsum(sizes_a[a], dtype=np.int32), np.cumsum(sizes_b[b], dtype=np.int32))))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .vocabularies import byte_level_tokenizer, text_chunks
+from .vocabularies import byte_level_encoder, text_chunks
 
 #: A block ends with the document that brings it to this many tokens.
 BLOCK_TOKENS = 1 << 20
@@ -34,6 +34,10 @@ BLOCK = ("part int, block int, before long, n_tokens long, doc_ids array<long>,
          "planes array<binary>, ones array<binary>")
 
 
+def _width(levels: int) -> type:
+    return np.uint16 if levels <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of ids as ``planes`` of packed bits and ``ones``, the number of ones in
     each plane before every ``STRIDE``-th byte and, last, in all of it."""
@@ -43,25 +47,28 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
+        levels = int(ids.max(initial=0)).bit_length()
+        ids = ids.astype(_width(levels))
         planes, ones = [], []
-        for level in reversed(range(int(ids.max(initial=0)).bit_length())):
-            bits = (ids >> np.uint32(level) & np.uint32(1)).astype(bool)
+        for level in reversed(range(levels)):
+            bits = (ids & ids.dtype.type(1 << level)) != 0
             plane = np.packbits(bits, bitorder="little")
             counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), STRIDE), dtype=np.int64)
             planes.append(plane)
             ones.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
         return cls(len(ids), planes, ones)
 
     def ids(self) -> np.ndarray:
         """The whole sequence, merged from the lowest plane up."""
-        below = np.zeros(self.n, np.uint32)
+        below = np.zeros(self.n, _width(len(self.planes)))
         for level, plane in enumerate(reversed(self.planes)):
             bits = np.unpackbits(plane, count=self.n, bitorder="little").astype(bool)
             zeros = self.n - int(np.count_nonzero(bits))
+            below[zeros:] |= below.dtype.type(1 << level)
             here = np.empty_like(below)
-            here[~bits] = below[:zeros]
-            here[bits] = below[zeros:] | np.uint32(1 << level)
+            here[np.flatnonzero(~bits)] = below[:zeros]
+            here[np.flatnonzero(bits)] = below[zeros:]
             below = here
         return below
 
@@ -120,7 +127,7 @@ class WaveletMatrix:
 
 def _blocks(model, end: int, size: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = byte_level_tokenizer(model.value), TaskContext.get().partitionId()
+        encoder, part = byte_level_encoder(model.value), TaskContext.get().partitionId()
         docs, parts, held, before, number = [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -131,9 +138,9 @@ def _blocks(model, end: int, size: int):
 
         for batch in batches:
             for ids, texts in text_chunks(batch.column(0), batch.column(1)):
-                for doc, found in zip(ids, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                for doc, found in zip(ids, encoder.encode(texts)):
                     docs.append(doc)
-                    parts.append(np.array([*found.ids, end], np.uint32))
+                    parts.append(np.append(found, np.uint32(end)))
                     held += len(parts[-1])
                     if held >= size:
                         yield block()

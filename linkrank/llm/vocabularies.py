@@ -4,8 +4,12 @@ the executors, so only that machine needs them."""
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, compress
 
+import numpy as np
 import pyarrow as pa
 
 #: Bytes of text encoded at once. A longer text is encoded alone.
@@ -19,15 +23,107 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def byte_level_tokenizer(model: bytes, plain_specials: bool = False):
-    """A tokenizer of the tokenizers library from its file. With ``plain_specials``, strings
-    of special tokens inside texts are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-    from tokenizers import Tokenizer
+#: A word with the white space (Unicode's White_Space) before it, or that at a text's end.
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Words, and four times as many tokens, that an encoder remembers before it starts anew.
+KNOWN_WORDS = 1 << 20
+#: New words that are encoded as one text.
+JOINED = 200
 
-    tokenizer = Tokenizer.from_str(model.decode())
-    tokenizer.encode_special_tokens = plain_specials
-    return tokenizer
+
+def byte_level_bytes(tokenizer) -> list[bytes]:
+    """The bytes of each id of a byte-level tokenizer. Its vocabulary writes printable bytes
+    as the characters of the same number and the others, in order, as those from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    code = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    specials = tokenizer.get_added_tokens_decoder()
+    return [specials[i].content.encode() if i in specials else bytes(code[c] for c in tokenizer.id_to_token(i))
+            for i in range(tokenizer.get_vocab_size())]
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for, and lists new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
+class ByteLevelEncoder:
+    """Encodes texts with a byte-level tokenizer of the tokenizers library, given its file.
+
+    Such a tokenizer parts a text before it looks for tokens, and always where white space
+    follows a word. So a text's tokens are those of its words, each with the space before it, and
+    a word met before need not be encoded again. With ``plain_specials``, strings of special
+    tokens inside texts are ordinary text."""
+
+    def __init__(self, model: bytes, plain_specials: bool = False):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(model.decode())
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.sizes = np.array([len(t) for t in byte_level_bytes(self.tokenizer)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.tokens, self.starts = _Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all texts together, and their number in each."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = [len(ids) for ids in found]
+        return np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes)), sizes
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the tokens of new words."""
+        # Words with a space before them are joined to texts again, and their tokens cut where their bytes end.
+        spaced = np.fromiter((w[0].isspace() and not w[-1].isspace() for w in words), bool, len(words))
+        joined, single = list(compress(words, spaced)), list(compress(words, ~spaced))
+        ids, _ = self._ids(["".join(joined[at:at + JOINED]) for at in range(0, len(joined), JOINED)])
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in joined], dtype=np.int64)) + 1
+        more, sizes = self._ids(single)
+        ends = np.concatenate([ends, len(ids) + np.cumsum(sizes, dtype=np.int64)])
+        starts = np.concatenate([[0], ends])[:-1]
+        # Back to the order of ``words``.
+        place = np.empty(len(words), np.int64)
+        place[np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])] = np.arange(len(words))
+        taken, sizes = _spans(starts[place], (ends - starts)[place])
+        self.tokens = np.concatenate([self.tokens, np.concatenate([ids, more])[taken]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.numbers) > KNOWN_WORDS or len(self.tokens) > 4 * KNOWN_WORDS:
+            self._forget()
+        words = [WORD.findall(text) for text in texts]
+        text_ends = np.cumsum([len(w) for w in words])
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, text_ends[-1] if texts else 0)
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
+        starts = self.starts[numbers]
+        taken, sizes = _spans(starts, self.starts[numbers + 1] - starts)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[text_ends]
+        return np.split(self.tokens[taken], ends[:-1]) if texts else []
+
+
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of all entries of some spans, one span after the other, and ``sizes``."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum())), sizes
+
+
+@lru_cache(maxsize=2)
+def byte_level_encoder(model: bytes, plain_specials: bool = False) -> ByteLevelEncoder:
+    """An encoder that the tasks of a Python worker share, with the words it knows."""
+    return ByteLevelEncoder(model, plain_specials)
 
 
 def text_chunks(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[list, list[str]]]:
