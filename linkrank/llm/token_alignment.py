@@ -19,43 +19,43 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .tables import stored
-from .vocabularies import byte_level_bytes, byte_level_encoder, text_chunks
+from .vocabularies import byte_level_encoder, text_chunks
 
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
 
-def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int]]:
+def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens on either side in each group, for two arrays of increasing
     32-bit token ends with equal last entries."""
     a, b, bytes_a, bytes_b = ends_a.tolist(), ends_b.tolist(), ends_a.tobytes(), ends_b.tobytes()
-    sizes_a: list[int] = []
-    sizes_b: list[int] = []
+    cuts_a, cuts_b = [0], [0]
     i = j = 0
     while i < len(a):
-        room, run, step = min(len(a) - i, len(b) - j), 0, 1
-        x, y = 4 * i, 4 * j
-        while run + step <= room and bytes_a[x:x + 4 * step] == bytes_b[y:y + 4 * step]:
-            run, x, y, step = run + step, x + 4 * step, y + 4 * step, 2 * step
-        while step > 1:
-            step //= 2
-            if run + step <= room and bytes_a[x:x + 4 * step] == bytes_b[y:y + 4 * step]:
-                run, x, y = run + step, x + 4 * step, y + 4 * step
-        if run:
-            sizes_a += [1] * run
-            sizes_b += [1] * run
+        here, there = a[i], b[j]
+        if here == there:
+            room, run, step = min(len(a) - i, len(b) - j), 1, 1
+            x, y = 4 * i + 4, 4 * j + 4
+            while run + step <= room and bytes_a[x:x + 4 * step] == bytes_b[y:y + 4 * step]:
+                run, x, y, step = run + step, x + 4 * step, y + 4 * step, 2 * step
+            while step > 1:
+                step //= 2
+                if run + step <= room and bytes_a[x:x + 4 * step] == bytes_b[y:y + 4 * step]:
+                    run, x, y = run + step, x + 4 * step, y + 4 * step
+            cuts_a.extend(range(i + 1, i + run + 1))
+            cuts_b.extend(range(j + 1, j + run + 1))
             i, j = i + run, j + run
-            if i == len(a):
-                break
-        first_a, first_b = i, j
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = i + 1, j + 1
-        sizes_a.append(i - first_a)
-        sizes_b.append(j - first_b)
-    return sizes_a, sizes_b
+        else:
+            while here != there:
+                if here < there:
+                    i += 1
+                    here = a[i]
+                else:
+                    j += 1
+                    there = b[j]
+            i, j = i + 1, j + 1
+            cuts_a.append(i)
+            cuts_b.append(j)
+    return np.diff(np.array(cuts_a, np.uint32)), np.diff(np.array(cuts_b, np.uint32))
 
 
 def _piece_bytes(model) -> list[bytes]:
@@ -64,55 +64,78 @@ def _piece_bytes(model) -> list[bytes]:
             for i in range(model.get_piece_size())]
 
 
-def _align(byte_level, pieces):
+def _id_type(byte_level: bytes, pieces: bytes) -> type:
+    """The smallest type that holds the ids of both tokenizers."""
+    from sentencepiece import SentencePieceProcessor
+
+    size = max(len(byte_level_encoder(byte_level).sizes), SentencePieceProcessor(model_proto=pieces).get_piece_size())
+    return np.uint16 if size <= 1 << 16 else np.uint32
+
+
+def _align(byte_level, pieces, kind: type):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         first, second = byte_level_encoder(byte_level.value, plain_specials=True), SentencePieceProcessor(model_proto=pieces.value)
-        bytes_a, bytes_b = byte_level_bytes(first.tokenizer), _piece_bytes(second)
-        sizes_a, sizes_b = (np.array([len(t) for t in table], np.int32) for table in (bytes_a, bytes_b))
+        bytes_b = _piece_bytes(second)
+        sizes_a, sizes_b = first.sizes, np.array([len(t) for t in bytes_b])
         for batch in batches:
             for ids, texts in text_chunks(batch.column(0), batch.column(1)):
                 rows = []
                 for text, a, b in zip(texts, first.encode([" " + t for t in texts]), second.encode(texts, num_threads=1)):
-                    whole = (" " + text).encode()
-                    if not text or b"".join([bytes_a[t] for t in a.tolist()]) != whole or b"".join([bytes_b[t] for t in b]) != whole:
-                        rows.append(([], [], [], []))
-                    else:
-                        rows.append((a, b, *token_groups(np.cumsum(sizes_a[a], dtype=np.int32), np.cumsum(sizes_b[b], dtype=np.int32))))
+                    whole, row = (" " + text).encode(), (b"",) * 4
+                    # Byte-level tokens are parts of the text itself, so their length tells whether some are missing.
+                    if text and sizes_a[a].sum() == len(whole) and b"".join([bytes_b[t] for t in b]) == whole:
+                        b = np.array(b, kind)
+                        groups = token_groups(np.cumsum(sizes_a[a], dtype=np.int32), np.cumsum(sizes_b[b], dtype=np.int32))
+                        row = tuple(x.tobytes() for x in (a.astype(kind), b, *groups))
+                    rows.append(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), *(pa.array(column, pa.list_(pa.int32())) for column in zip(*rows))],
-                    ["id", "a", "b", "sizes_a", "sizes_b"])
+                    [pa.array(ids, pa.int64()), *(pa.array(column, pa.binary()) for column in zip(*rows))], ["id", "a", "b", "sizes_a", "sizes_b"])
 
     return of
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
+def _numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in a binary column, row after row, and where each row begins and ends."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    values = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(values.tobytes(), kind), (at - at[0]) // width
+
+
+def _links(batch: pa.RecordBatch, kind: type) -> np.ndarray:
     """The two ids that end each group of a batch, in one number."""
-    a, b, sizes_a, sizes_b = (batch.column(c).flatten().to_numpy() for c in ("a", "b", "sizes_a", "sizes_b"))
-    return a[np.cumsum(sizes_a, dtype=np.int64) - 1].astype(np.int64) << 32 | b[np.cumsum(sizes_b, dtype=np.int64) - 1]
+    a, b = (_numbers(batch.column(side), kind)[0][np.cumsum(_numbers(batch.column(f"sizes_{side}"), np.uint32)[0], dtype=np.int64) - 1]
+            for side in "ab")
+    return a.astype(np.int64) << 32 | b
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs, n = np.unique(_links(batch), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+def _count(kind: type):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, n = np.unique(_links(batch, kind), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    return of
 
 
-def _judge(counts):
+def _judge(counts, kind: type):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, total, best = counts.value
         for batch in batches:
-            at = np.searchsorted(pairs, _links(batch))
-            groups = np.concatenate([[0], np.cumsum(batch.column("sizes_a").value_lengths().to_numpy())])
+            at = np.searchsorted(pairs, _links(batch, kind))
+            _, groups = _numbers(batch.column("sizes_a"), np.uint32)
             n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[groups]) for x in (best, total))
-            sides = []
+            n, sides = [], []
             for side in "ab":
-                sizes = batch.column(f"sizes_{side}").flatten().to_numpy()
-                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                sides.append(pa.ListArray.from_arrays(pa.array(ends), batch.column(side).flatten()))
+                ids, tokens = _numbers(batch.column(side), kind)
+                ends = np.cumsum(_numbers(batch.column(f"sizes_{side}"), np.uint32)[0], dtype=np.int32)
+                n.append(np.diff(tokens).astype(np.int64))
+                sides.append(pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(ids.astype(np.int32))))
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), batch.column("a").value_lengths().cast(pa.int64()), batch.column("b").value_lengths().cast(pa.int64()),
+                batch.column("id"), *map(pa.array, n),
                 pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.StructArray.from_arrays(sides, ["a", "b"])),
                 pa.array(n_best), pa.array(count_sum)], ["id", "n_a", "n_b", "groups", "n_best", "count_sum"])
 
@@ -135,15 +158,16 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, pieces: bytes,
     spark = docs.sparkSession
     ship_package(spark)
     send = spark.sparkContext.broadcast
+    kind = _id_type(byte_level, pieces)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    aligned = stored(texts.mapInArrow(_align(send(byte_level), send(pieces)), "id long, a array<int>, b array<int>, sizes_a array<int>, sizes_b array<int>"),
+    aligned = stored(texts.mapInArrow(_align(send(byte_level), send(pieces), kind), "id long, a binary, b binary, sizes_a binary, sizes_b binary"),
                      "aligned-tokens")
     # Of two linked tokens one ends with the other. A token has no more endings than bytes,
     # so there are fewer pairs than bytes in both vocabularies: some 600,000.
-    counted = aligned.mapInArrow(_count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
+    counted = aligned.mapInArrow(_count(kind), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
     pairs, total = counted["pair"].to_numpy(), counted["n"].to_numpy()
     highest = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, pairs & 0xFFFFFFFF, total)
-    judged = aligned.mapInArrow(_judge(send((pairs, total, total == highest[pairs & 0xFFFFFFFF]))),
+    judged = aligned.mapInArrow(_judge(send((pairs, total, total == highest[pairs & 0xFFFFFFFF])), kind),
                                 f"id long, n_a long, n_b long, groups {GROUPS}, n_best long, count_sum long")
     return judged.withColumnRenamed("id", id_col)

@@ -27,7 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Words, and four times as many tokens, that an encoder remembers before it starts anew.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 #: New words that are encoded as one text.
 JOINED = 200
 
