@@ -101,9 +101,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8,
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     real = texts.where("doc is not null and text is not null")
-    counted = real.select("text").mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = real.select("text").mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(SLOTS, np.int64)
-    table[counted.slot.to_numpy(np.int64)] = counted.n
+    table[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     counts = spark.sparkContext.broadcast(table)
 
     lines = stored(real.mapInArrow(

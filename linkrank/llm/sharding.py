@@ -76,20 +76,24 @@ def place(key: Column, tree: list[Shard]) -> Column:
 
 
 def shard_documents(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None = None,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", keep_columns: bool = False) -> DataFrame:
     """Place every document of ``docs`` in a shard.
 
     Returns one row per input row: the id, ``size`` (UTF-8 bytes of the text
     plus 8 for the id; a null text has none), ``text_crc32`` (of the UTF-8
     bytes; a null text counts as empty), ``shard``, ``slot`` (0, 1, 2, ...
     within the shard) and ``grown_shard``, the place in the tree ``grown`` if
-    one is given. Rows that repeat an id share its shard and get slots of
+    one is given. With ``keep_columns``, the other columns of ``docs`` come along, the text
+    too, except those with the name of a new one. Rows that repeat an id share its shard and get slots of
     their own; rows with a null id share one shard."""
     key = F.col(id_col)
     part = F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(NUMBERING_PARTS)).cast("int")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    made = ("size", "text_crc32", "shard", "slot", "grown_shard", "_part", "_slot", "_start")
+    kept = [c for c in docs.columns if c not in (id_col, *made)] if keep_columns else []
     placed = docs.select(
         key,
+        *kept,
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         place(key, tree).alias("shard"),
@@ -106,6 +110,6 @@ def shard_documents(docs: DataFrame, tree: list[Shard], grown: list[Shard] | Non
     return (
         placed.withColumn("_slot", F.row_number().over(inside) - 1)
         .join(starts, ["shard", "_part"])
-        .select(id_col, "size", "text_crc32", "shard",
+        .select(id_col, *kept, "size", "text_crc32", "shard",
                 (F.col("_start") + F.col("_slot")).cast("long").alias("slot"), "grown_shard")
     )

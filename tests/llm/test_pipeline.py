@@ -23,3 +23,8 @@ def test_stages_keep_documents_without_an_id(spark, scratch):
         assert abs(sizes[r.source] - r.target) <= 7
     assert sum(r.doc_id is None for r in mixed) >= 20
     assert corpus_pipeline.shard(spark, docs, scratch).where("doc_id is null").count() == 21
+
+    docs.where("doc_id is not null").write.parquet(f"{scratch}/documents.parquet")
+    whole = corpus_pipeline.run(spark, scratch)
+    assert {*docs.columns, "shard", "slot"} <= set(whole.columns)
+    assert {r.text for r in whole.select("text").collect()} == {t for i, t in enumerate(texts) if i % 3}
