@@ -63,8 +63,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's shard and its place there."""
-    return shard_documents(docs, even_tree(SHARDS)).drop("grown_shard")
+    """Each document with its shard and its place there."""
+    return shard_documents(docs, even_tree(SHARDS), keep_columns=True).drop("grown_shard")
 
 
 STAGES = [
