@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.edges import parse_edges
-from ..operators.feed import apply_changes, deciding_changes, valid_changes
+from ..operators.feed import apply_changes, deciding_changes, link_periods, valid_changes
 from ..session import fresh_folder
 from ..sources.tables import link_feed, link_lines
 from . import history
@@ -56,3 +56,13 @@ def feed_applied_edges(spark: SparkSession, folder: str) -> DataFrame:
     base = parse_edges(link_lines(spark, folder)).select("src", "dst").distinct()
     decided = deciding_changes(valid_changes(link_feed(spark, folder).dropDuplicates(["change_id"])))
     return apply_changes(base, decided)
+
+
+def link_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Write the periods in which each link of the dump and the feed was present to ``table``,
+    a new folder, and return them. :func:`~linkrank.operators.feed.links_at` reads the link
+    graph of any time from it."""
+    table = table or fresh_folder(spark, "link-history")
+    base = parse_edges(link_lines(spark, folder)).select("src", "dst")
+    link_periods(base, valid_changes(link_feed(spark, folder))).write.parquet(table)
+    return spark.read.parquet(table)
