@@ -216,7 +216,7 @@ def rank_step(links: LinkTable, ranks: DataFrame, damping: float = DAMPING,
 
 
 @contextmanager
-def _round_settings(spark, partitions: int):
+def round_settings(spark, partitions: int):
     """Plan a round with ``partitions`` shuffle parts and a fixed plan."""
     keys = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
     saved = {k: spark.conf.get(k, None) for k in keys}
@@ -250,12 +250,12 @@ def rank_rounds(
     materialised and keyed by loop key (see :meth:`LinkTable.decode`).
     ``start`` (ranks by page name) defaults to the initial ranks."""
     spark = links.cold.sparkSession
-    with _round_settings(spark, links.partitions):
+    with round_settings(spark, links.partitions):
         first = links.encode(start) if start is not None else links.initial_ranks()
         ranks = materialize(first.repartition(links.partitions, "url"))
     yield start_round, ranks
     for k in range(start_round + 1, rounds + 1):
-        with _round_settings(spark, links.partitions):
+        with round_settings(spark, links.partitions):
             ranks = materialize(rank_step(links, ranks, damping, teleport))
         yield k, ranks
 
