@@ -11,18 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rank import LinkTable, materialize, prepare_links, round_settings
+from .rank import LinkTable, discard, materialize, prepare_links, round_settings, send_along_links
 
 
-def _summed(links: LinkTable, scores: DataFrame) -> DataFrame:
+def _summed(links: LinkTable, scores: DataFrame, stored: list[DataFrame]) -> DataFrame:
     """For each target of ``links`` the sum of its sources' scores, all scaled to length 1:
-    ``url, score``."""
+    ``url, score``. Only the last two sums stay in ``stored``."""
     with round_settings(scores.sparkSession, links.partitions):
-        share = links.cold.join(scores.hint("shuffle_hash"), links.cold.src == scores.url).select("dst", "score")
-        if links.hot is not None:
-            few = scores.join(F.broadcast(links.hot_sources), "url", "left_semi")
-            share = share.unionByName(links.hot.join(F.broadcast(few), links.hot.src == few.url).select("dst", "score"))
-        sums = materialize(share.groupBy(F.col("dst").alias("url")).agg(F.sum("score").alias("score")))
+        sums = materialize(send_along_links(links, scores, score=F.col("score")).groupBy(F.col("dst").alias("url")).agg(F.sum("score").alias("score")))
+    stored.append(sums)
+    if len(stored) > 2:
+        discard(stored.pop(0))
     length = sums.agg(F.sqrt(F.sum(F.col("score") * F.col("score")))).first()[0]
     return sums.select("url", (F.col("score") / F.lit(length or 1.0)).alias("score"))
 
@@ -35,14 +34,17 @@ def hub_authority_scores(edges: DataFrame, rounds: int = 10) -> DataFrame:
     turned = ahead.cold if ahead.hot is None else ahead.cold.unionByName(ahead.hot)
     back = prepare_links(turned.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "mult"), partitions=ahead.partitions, encode=False, copies="mult")
     hubs = ahead.sources.select(F.col("src").alias("url"), F.lit(1.0).alias("score"))
+    stored: list[DataFrame] = []
     for _ in range(max(rounds, 1)):
-        authorities = _summed(ahead, hubs)
-        hubs = _summed(back, authorities)
+        authorities = _summed(ahead, hubs, stored)
+        hubs = _summed(back, authorities, stored)
     both = hubs.withColumnRenamed("score", "hub").join(authorities.withColumnRenamed("score", "authority"), "url", "full")
     scores = both.select("url", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
     if ahead.names is not None:
         scores = scores.join(ahead.names, scores.url == ahead.names.key).select(F.col("name").alias("url"), "hub", "authority")
     result = materialize(scores)
+    for sums in stored:
+        discard(sums)
     ahead.release()
     back.release()
     return result

@@ -44,16 +44,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from ..sources.workspace import remove_folder
 
 DAMPING = 0.85
 TELEPORT = 0.15
 
 
-def page_key(name) -> "F.Column":
+def page_key(name) -> Column:
     """128-bit key of a page name: xxHash64 of the name under two seeds."""
     return F.struct(F.xxhash64(name).alias("h1"), F.xxhash64(F.lit("page-key"), name).alias("h2"))
 
@@ -62,7 +63,7 @@ def page_key(name) -> "F.Column":
 class LinkTable:
     """Edges prepared for ranking.
 
-    ``cold``: ``src, dst, mult, deg`` hash-partitioned by ``src`` into
+    ``cold``: ``src, dst, mult, deg, fanout`` (the source's edges and distinct targets) hash-partitioned by ``src`` into
     ``partitions`` parts and persisted. ``hot``: the same columns for hot
     sources, spread by pair; ``hot_sources``: their urls, fewer than
     ``partitions``. ``sources``: every source once.
@@ -159,7 +160,7 @@ def prepare_links(
         F.sum("mult").alias("deg"), F.count(F.lit(1)).alias("fanout")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     hot_urls = hot_sources(degrees, "fanout", n).persist(StorageLevel.MEMORY_AND_DISK)
-    known = degrees.select("src", "deg")
+    known = degrees.select("src", "deg", "fanout")
     # The rest has no crowded source, so a plain shuffle join serves it.
     cold = pairs.join(F.broadcast(hot_urls), "src", "left_anti").join(known, "src").repartition(n, "src")
     hot = hot_list = None
@@ -190,18 +191,22 @@ def _encode_pages(pairs: DataFrame, n: int):
     return names, keyed
 
 
+def send_along_links(links: LinkTable, values: DataFrame, **shares: Column) -> DataFrame:
+    """``dst`` and the columns ``shares`` for every link whose source is a ``url`` of ``values``. The
+    shares may use the columns of both tables."""
+    sent = [share.alias(name) for name, share in shares.items()]
+    near = values.hint("shuffle_hash")
+    cold = links.cold.join(near, links.cold.src == near.url).select("dst", *sent)
+    if links.hot is None:
+        return cold
+    few = values.join(F.broadcast(links.hot_sources), "url", "left_semi")
+    return cold.unionByName(links.hot.join(F.broadcast(few), links.hot.src == few.url).select("dst", *sent))
+
+
 def contributions(links: LinkTable, ranks: DataFrame) -> DataFrame:
     """Rank shares ``(dst, contrib)`` sent along every link: ``rank / deg``
     once per copy of the link."""
-    share = (F.col("rank") / F.col("deg")) * F.col("mult")
-    r = ranks.select("url", "rank").hint("shuffle_hash")
-    cold = links.cold.join(r, links.cold.src == r.url).select("dst", share.alias("contrib"))
-    if links.hot is None:
-        return cold
-    hot_ranks = ranks.select("url", "rank").join(F.broadcast(links.hot_sources), "url", "left_semi")
-    hot = links.hot.join(F.broadcast(hot_ranks), links.hot.src == hot_ranks.url).select(
-        "dst", share.alias("contrib"))
-    return cold.unionByName(hot)
+    return send_along_links(links, ranks.select("url", "rank"), contrib=(F.col("rank") / F.col("deg")) * F.col("mult"))
 
 
 def rank_step(links: LinkTable, ranks: DataFrame, damping: float = DAMPING,
@@ -238,6 +243,17 @@ def materialize(ranks: DataFrame) -> DataFrame:
     return ranks.checkpoint(eager=True)
 
 
+def stored_path(ranks: DataFrame) -> str:
+    """The folder to which :func:`materialize` wrote ``ranks``."""
+    return ranks._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
+def discard(ranks: DataFrame | None) -> None:
+    """Remove ranks that :func:`materialize` wrote and no later step reads."""
+    if ranks is not None:
+        remove_folder(ranks.sparkSession, stored_path(ranks))
+
+
 def rank_rounds(
     links: LinkTable,
     rounds: int,
@@ -277,8 +293,31 @@ def pagerank(
     links = prepare_links(edges, dedup=dedup, partitions=partitions, **link_options)
     links.contributions_by_target = contributions_by_target
     ranks = None
-    for _, ranks in rank_rounds(links, max(iterations, 0), damping=damping, teleport=teleport):
-        pass
+    for _, new in rank_rounds(links, max(iterations, 0), damping=damping, teleport=teleport):
+        discard(ranks)
+        ranks = new
     result = materialize(links.decode(ranks))
+    discard(ranks)
+    links.release()
+    return result
+
+
+def pagerank_in_both_modes(pairs: DataFrame, copies: str, iterations: int = 10) -> DataFrame:
+    """``url, rank_bag, rank_set``: ranks that count repeated links and ranks that ignore them, from
+    distinct ``(src, dst)`` pairs with their line counts in ``copies``.
+
+    Both modes rank the same pages in every round, so one loop carries both sums."""
+    links = prepare_links(pairs, dedup=False, copies=copies)
+    modes = {"rank_bag": (F.col("rank_bag") / F.col("deg")) * F.col("mult"), "rank_set": F.col("rank_set") / F.col("fanout")}
+    with round_settings(pairs.sparkSession, links.partitions):
+        ranks = materialize(links.sources.select(F.col("src").alias("url"), *[F.lit(1.0).alias(m) for m in modes]).repartition(links.partitions, "url"))
+        for _ in range(iterations):
+            sums = send_along_links(links, ranks, **modes).groupBy(F.col("dst").alias("url")).agg(
+                *[(F.sum(m) * F.lit(DAMPING) + F.lit(TELEPORT)).alias(m) for m in modes])
+            before, ranks = ranks, materialize(sums)
+            discard(before)
+    named = ranks if links.names is None else ranks.join(links.names, ranks.url == links.names.key).select(F.col("name").alias("url"), *modes)
+    result = materialize(named)
+    discard(ranks)
     links.release()
     return result

@@ -9,6 +9,7 @@ from ..operators.edges import parse_edges
 from ..operators.feed import apply_changes, deciding_changes, link_periods, valid_changes
 from ..session import fresh_folder
 from ..sources.tables import link_feed, link_lines
+from ..sources.workspace import remove_folder
 from . import history
 
 LINK_STATE = ["src", "dst", "change_id", "emitted_at", "present"]
@@ -36,19 +37,33 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
         "src", "dst", "n.change_id", "n.emitted_at", "n.present")
 
 
+def unmerged_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The deciding changes of links for which ``state`` holds no change as new."""
+    known = state.where("change_id is not null").select(
+        "src", "dst", F.struct("emitted_at", "change_id").alias("_known"))
+    decided = deciding_changes(changes)
+    return decided.join(known, ["src", "dst"], "left").where(
+        F.col("_known").isNull() | (F.struct("emitted_at", "change_id") > F.col("_known"))).drop("_known")
+
+
 def merge_feed_into_edges(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Merge the feed's changes into the dump's distinct link table, stored as
-    versions under ``table``: version 0 is the dump, version 1 the merge.
-    Re-running the merge on a merged table changes nothing."""
+    """Merge the feed's changes into the dump's distinct link table below ``table``, one row per link.
+
+    A merge writes the next version of the table, which readers take once it is complete. If the
+    feed holds nothing new, nothing is written. The first merge starts from the dump, and removes
+    that version once the merged one is complete."""
     root = table or fresh_folder(spark, "link-table")
-    if not history.committed_versions(spark, root):
+    first = not history.committed_versions(spark, root)
+    if first:
         history.commit(base_link_state(spark, folder), root, 0)
     current = history.latest(spark, root)
-    version = history.committed_versions(spark, root)[-1] + 1
-    changes = valid_changes(link_feed(spark, folder).dropDuplicates(["change_id"]))
-    history.commit(merge_changes(current, changes), root, version)
-    merged = history.latest(spark, root)
-    return merged.where("present").select("src", "dst", "change_id")
+    new = unmerged_changes(current, valid_changes(link_feed(spark, folder)))
+    if not new.isEmpty():
+        version = history.committed_versions(spark, root)[-1]
+        history.commit(merge_changes(current, new), root, version + 1)
+        if first:
+            remove_folder(spark, f"{root}/v={version}")
+    return history.latest(spark, root).where("present").select("src", "dst", "change_id")
 
 
 def feed_applied_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from ..operators import graph
 from ..operators.edges import adjacency, line_kinds, link_copies, parse_edges, parse_edges_with_predicate
+from ..session import fresh_folder
 from ..sources.tables import link_lines
 
 KINDS = ["short", "comment", "shifted", "literal", "iri", "other"]
 
 
-def parse_link_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """One edge per dump line: ``line_no, src, dst``."""
-    return parse_edges(link_lines(spark, folder), keep=("line_no",))
+def parse_link_edges(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Write one edge per dump line (``line_no, src, dst``) to the new folder ``table``, and return them."""
+    table = table or fresh_folder(spark, "edges")
+    parse_edges(link_lines(spark, folder), keep=("line_no",)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def distinct_link_edges(spark: SparkSession, folder: str) -> DataFrame:

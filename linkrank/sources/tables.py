@@ -22,7 +22,7 @@ def link_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "link_lines")
     cores = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
+        lines = lines.repartition(cores, "line_no")
     return lines
 
 

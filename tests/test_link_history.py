@@ -107,3 +107,12 @@ def test_present_links_are_those_of_the_upsert(spark, data_dir):
     present = whole.where("present").select("src", "dst", "change_id", "emitted_at")
     assert set(map(tuple, present.collect())) == set(map(tuple, streams.stream_link_upsert(spark, folder).collect()))
     assert whole.where(~F.col("present")).count() > 0
+
+
+def test_merging_again_writes_nothing(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    first = plans.merge_feed_into_edges(spark, folder, f"{scratch}/links")
+    files = sorted(os.walk(f"{scratch}/links"))
+    again = plans.merge_feed_into_edges(spark, folder, f"{scratch}/links")
+    assert sorted(os.walk(f"{scratch}/links")) == files and len(files[0][1]) == 1
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)

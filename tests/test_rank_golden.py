@@ -94,9 +94,9 @@ def _round_exchanges(node) -> int:
 
 
 def test_round_plan_moves_no_link_rows(spark):
-    from linkrank.operators.rank import _round_settings, materialize, rank_step
+    from linkrank.operators.rank import round_settings, materialize, rank_step
     links = prepare_links(edges_of(spark, "basic"), dedup=True, partitions=4)
-    with _round_settings(spark, links.partitions):
+    with round_settings(spark, links.partitions):
         ranks = materialize(links.initial_ranks().repartition(links.partitions, "url"))
         executed = rank_step(links, ranks)._jdf.queryExecution().executedPlan()
         plan, exchanges = executed.toString(), _round_exchanges(executed)
