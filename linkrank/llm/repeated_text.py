@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .packed import BYTE_CODES, Piece, Rolling, packed_texts
-from .tables import stored
+from .tables import remove, stored
 
 LENGTH = 50
 GRAM = 16
@@ -242,17 +242,19 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     prints = stored(texts.where("doc is not null").select("doc", *print_of), "text-prints")
     least = prints.groupBy("h", "g", "n").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
     copies = stored(prints.join(least, ["h", "g", "n"]).where("doc > least").select("doc").distinct(), "text-copies")
-    # Dealing out the texts by id costs the same at every size.
-    originals = texts.where("doc is not null").hint("merge").join(copies, "doc", "left_anti")
+    remove(prints)
+    originals = texts.where("doc is not null").join(copies, "doc", "left_anti")
 
     grams = stored(originals.mapInArrow(_grams, "gram long, doc long"), "text-grams")
     shared = stored(grams.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("gram"), "shared-grams")
     listed = stored(grams.join(shared, "gram").groupBy("doc").agg(F.collect_set("gram").alias("grams")), "document-grams")
+    remove(grams, shared)
     passages = stored(
         originals.dropDuplicates(["doc"]).join(listed, "doc").select("doc", "text", "grams")
         .mapInArrow(_passages, "gram long, doc long, start long, passage binary")
         .withColumn("passage_key", F.xxhash64("gram", "passage")), "passages")
 
+    remove(listed)
     distinct = passages.groupBy("gram", "passage_key").agg(F.min("doc").alias("first"), F.first("passage").alias("passage"))
     distinct = stored(distinct, "distinct-passages")
     crowded = stored(distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("gram"), "crowded-grams")
@@ -263,9 +265,11 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     by_text = windows.join(windows.groupBy("window").agg(F.min("first").alias("least")), "window").groupBy("passage_key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("at", "least"))), lambda x: x["least"]).alias("firsts"))
     firsts = stored(compared.unionByName(by_text), "window-firsts")
+    remove(distinct, crowded)
     spans = passages.select("doc", "start", "passage_key").join(firsts, "passage_key").select("doc", "start", "firsts").mapInArrow(
         _covered, "doc long, begin long, end long").groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     spans = stored(spans, "repeated-spans")
-    cut = texts.hint("merge").join(copies.withColumn("copy", F.lit(True)), "doc", "left").join(spans, "doc", "left").select(
+    remove(passages, firsts)
+    cut = texts.join(copies.withColumn("copy", F.lit(True)), "doc", "left").join(spans, "doc", "left").select(
         "doc", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "spans")
     return cut.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)

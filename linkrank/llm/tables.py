@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_folder
+from ..sources.workspace import remove_folder
 
+#: Where the tables that this process stored lie.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,4 +36,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(spark, name)
     with _freeing_shuffles(spark):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def remove(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` wrote and no later step reads."""
+    for table in tables:
+        remove_folder(table.sparkSession, _FOLDERS.pop(table))

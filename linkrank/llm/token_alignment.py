@@ -105,6 +105,13 @@ def _numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values.tobytes(), kind), (at - at[0]) // width
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few texts, as arrays over their tokens take much more memory than the texts."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            yield batch.slice(at, 500)
+
+
 def _links(batch: pa.RecordBatch, kind: type) -> np.ndarray:
     """The two ids that end each group of a batch, in one number."""
     a, b = (_numbers(batch.column(side), kind)[0][np.cumsum(_numbers(batch.column(f"sizes_{side}"), np.uint32)[0], dtype=np.int64) - 1]
@@ -114,7 +121,7 @@ def _links(batch: pa.RecordBatch, kind: type) -> np.ndarray:
 
 def _count(kind: type):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             pairs, n = np.unique(_links(batch, kind), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -124,7 +131,7 @@ def _count(kind: type):
 def _judge(counts, kind: type):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, total, best = counts.value
-        for batch in batches:
+        for batch in _slices(batches):
             at = np.searchsorted(pairs, _links(batch, kind))
             _, groups = _numbers(batch.column("sizes_a"), np.uint32)
             n_best, count_sum = (np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[groups]) for x in (best, total))
