@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .tables import stored
-from .vocabularies import byte_level_encoder, text_chunks
+from .vocabularies import text_chunks, word_encoder
 
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
@@ -58,37 +58,27 @@ def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
     return np.diff(np.array(cuts_a, np.uint32)), np.diff(np.array(cuts_b, np.uint32))
 
 
-def _piece_bytes(model) -> list[bytes]:
-    """The bytes of each id of a sentencepiece model."""
-    return [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(model.get_piece_size())]
-
-
 def _id_type(byte_level: bytes, pieces: bytes) -> type:
     """The smallest type that holds the ids of both tokenizers."""
-    from sentencepiece import SentencePieceProcessor
-
-    size = max(len(byte_level_encoder(byte_level).sizes), SentencePieceProcessor(model_proto=pieces).get_piece_size())
+    first, second = word_encoder(byte_level, pieces).tokenizers
+    size = max(len(first.sizes), len(second.bytes))
     return np.uint16 if size <= 1 << 16 else np.uint32
 
 
 def _align(byte_level, pieces, kind: type):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        first, second = byte_level_encoder(byte_level.value, plain_specials=True), SentencePieceProcessor(model_proto=pieces.value)
-        bytes_b = _piece_bytes(second)
-        sizes_a, sizes_b = first.sizes, np.array([len(t) for t in bytes_b])
+        encoder = word_encoder(byte_level.value, pieces.value)
+        sizes_a, bytes_b = encoder.tokenizers[0].sizes, encoder.tokenizers[1].bytes
+        sizes_b = np.array([len(t) for t in bytes_b])
         for batch in batches:
             for ids, texts in text_chunks(batch.column(0), batch.column(1)):
                 rows = []
-                for text, a, b in zip(texts, first.encode([" " + t for t in texts]), second.encode(texts, num_threads=1)):
+                for text, a, b in zip(texts, *encoder.encode([" " + t for t in texts])):
                     whole, row = (" " + text).encode(), (b"",) * 4
                     # Byte-level tokens are parts of the text itself, so their length tells whether some are missing.
-                    if text and sizes_a[a].sum() == len(whole) and b"".join([bytes_b[t] for t in b]) == whole:
-                        b = np.array(b, kind)
+                    if text and sizes_a[a].sum() == len(whole) and b"".join([bytes_b[t] for t in b.tolist()]) == whole:
                         groups = token_groups(np.cumsum(sizes_a[a], dtype=np.int32), np.cumsum(sizes_b[b], dtype=np.int32))
-                        row = tuple(x.tobytes() for x in (a.astype(kind), b, *groups))
+                        row = tuple(x.tobytes() for x in (a.astype(kind), b.astype(kind), *groups))
                     rows.append(row)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), *(pa.array(column, pa.binary()) for column in zip(*rows))], ["id", "a", "b", "sizes_a", "sizes_b"])

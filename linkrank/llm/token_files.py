@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .vocabularies import byte_level_encoder, text_chunks
+from .vocabularies import word_encoder, text_chunks
 
 #: A block ends with the document that brings it to this many tokens.
 BLOCK_TOKENS = 1 << 20
@@ -127,7 +127,7 @@ class WaveletMatrix:
 
 def _blocks(model, end: int, size: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = byte_level_encoder(model.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(model.value), TaskContext.get().partitionId()
         docs, parts, held, before, number = [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -138,7 +138,7 @@ def _blocks(model, end: int, size: int):
 
         for batch in batches:
             for ids, texts in text_chunks(batch.column(0), batch.column(1)):
-                for doc, found in zip(ids, encoder.encode(texts)):
+                for doc, found in zip(ids, encoder.encode(texts)[0]):
                     docs.append(doc)
                     parts.append(np.append(found, np.uint32(end)))
                     held += len(parts[-1])

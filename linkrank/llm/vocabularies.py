@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text encoded at once. A longer text is encoded alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -23,11 +23,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-#: A word with the white space (Unicode's White_Space) before it, or that at a text's end.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space in Unicode's sense, but for the blank.
+_SPACE = "\\t-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: A text parts into words wherever a blank follows something else than white space.
+WORD = re.compile(f"[ {_SPACE}]*[^ {_SPACE}]+(?:[{_SPACE}][ {_SPACE}]*[^ {_SPACE}]*)*|[ {_SPACE}]+")
 #: Words, and four times as many tokens, that an encoder remembers before it starts anew.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 #: New words that are encoded as one text.
 JOINED = 200
 
@@ -55,13 +56,9 @@ class _Numbers(dict):
         return number
 
 
-class ByteLevelEncoder:
-    """Encodes texts with a byte-level tokenizer of the tokenizers library, given its file.
-
-    Such a tokenizer parts a text before it looks for tokens, and always where white space
-    follows a word. So a text's tokens are those of its words, each with the space before it, and
-    a word met before need not be encoded again. With ``plain_specials``, strings of special
-    tokens inside texts are ordinary text."""
+class ByteLevelWords:
+    """Tokens of words by a byte-level tokenizer of the tokenizers library, given its file. With
+    ``plain_specials``, strings of special tokens inside texts are ordinary text."""
 
     def __init__(self, model: bytes, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
@@ -70,21 +67,14 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_str(model.decode())
         self.tokenizer.encode_special_tokens = plain_specials
         self.sizes = np.array([len(t) for t in byte_level_bytes(self.tokenizer)])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers, self.tokens, self.starts = _Numbers(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
         """The ids of all texts together, and their number in each."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = [len(ids) for ids in found]
-        return np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes)), sizes
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the tokens of new words."""
-        # Words with a space before them are joined to texts again, and their tokens cut where their bytes end.
-        spaced = np.fromiter((w[0].isspace() and not w[-1].isspace() for w in words), bool, len(words))
+        return _flat([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words with a blank before them are joined to texts again, and their tokens cut where their bytes end.
+        spaced = np.fromiter((w[0] == " " and not w[-1].isspace() for w in words), bool, len(words))
         joined, single = list(compress(words, spaced)), list(compress(words, ~spaced))
         ids, _ = self._ids(["".join(joined[at:at + JOINED]) for at in range(0, len(joined), JOINED)])
         ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in joined], dtype=np.int64)) + 1
@@ -94,36 +84,85 @@ class ByteLevelEncoder:
         # Back to the order of ``words``.
         place = np.empty(len(words), np.int64)
         place[np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])] = np.arange(len(words))
-        taken, sizes = _spans(starts[place], (ends - starts)[place])
-        self.tokens = np.concatenate([self.tokens, np.concatenate([ids, more])[taken]])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        sizes = (ends - starts)[place]
+        return np.concatenate([ids, more])[_spans(starts[place], sizes)], sizes
+
+
+class PieceWords:
+    """Tokens of words by a sentencepiece model, given its file, that puts a blank before a text. The
+    words come from texts with that blank. ``bytes`` holds the bytes of each id."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_proto=model)
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        if any(re.search(f"[^▁{_SPACE}]▁", p) for p in pieces):
+            raise ValueError("a piece of the model reaches from one word into the next")
+        self.blank = self.model.piece_to_id("▁")
+        self.bytes = [bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = _flat(self.model.encode([w[1:] for w in words], num_threads=1))
+        alone = np.fromiter((w == " " for w in words), bool, len(words))
+        if alone.any():  # the model adds no blank to an empty text
+            ids = np.insert(ids, (np.cumsum(sizes) - sizes)[alone], self.blank)
+            sizes = np.where(alone, 1, sizes)
+        return ids, np.array(sizes, np.int64)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        if len(self.numbers) > KNOWN_WORDS or len(self.tokens) > 4 * KNOWN_WORDS:
+
+class WordEncoder:
+    """Encodes texts with one or more tokenizers of words.
+
+    Many tokenizers never join a word and the blank after it: a text's tokens are then those of
+    its words, each with the blank before it, and a word met before need not be encoded again."""
+
+    def __init__(self, *tokenizers):
+        self.tokenizers = tokenizers
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        self.tables = [(np.zeros(0, np.uint32), np.zeros(1, np.int64)) for _ in self.tokenizers]
+
+    def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
+        """For each tokenizer the ids of each text."""
+        if len(self.numbers) > KNOWN_WORDS or any(len(tokens) > 4 * KNOWN_WORDS for tokens, _ in self.tables):
             self._forget()
         words = [WORD.findall(text) for text in texts]
-        text_ends = np.cumsum([len(w) for w in words])
+        text_ends = np.cumsum([len(w) for w in words], dtype=np.int64)
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, text_ends[-1] if texts else 0)
-        if self.numbers.new:
-            self._learn(self.numbers.new)
+        if new := self.numbers.new:
+            for n, (tokenizer, (tokens, starts)) in enumerate(zip(self.tokenizers, self.tables)):
+                ids, sizes = tokenizer(new)
+                self.tables[n] = np.concatenate([tokens, ids]), np.concatenate([starts, starts[-1] + np.cumsum(sizes)])
             self.numbers.new = []
-        starts = self.starts[numbers]
-        taken, sizes = _spans(starts, self.starts[numbers + 1] - starts)
-        ends = np.concatenate([[0], np.cumsum(sizes)])[text_ends]
-        return np.split(self.tokens[taken], ends[:-1]) if texts else []
+        found = []
+        for tokens, starts in self.tables:
+            sizes = starts[numbers + 1] - starts[numbers]
+            ends = np.concatenate([[0], np.cumsum(sizes)])[text_ends]
+            found.append(np.split(tokens[_spans(starts[numbers], sizes)], ends[:-1]) if texts else [])
+        return found
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, list[int]]:
+    """All ids in one array, and the length of each list."""
+    sizes = [len(ids) for ids in lists]
+    return np.fromiter(chain.from_iterable(lists), np.uint32, sum(sizes)), sizes
 
 
-def _spans(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of all entries of some spans, one span after the other, and ``sizes``."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum())), sizes
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices of all entries of some spans, one span after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
 
 
-@lru_cache(maxsize=2)
-def byte_level_encoder(model: bytes, plain_specials: bool = False) -> ByteLevelEncoder:
-    """An encoder that the tasks of a Python worker share, with the words it knows."""
-    return ByteLevelEncoder(model, plain_specials)
+@lru_cache(maxsize=1)
+def word_encoder(byte_level: bytes, pieces: bytes | None = None) -> WordEncoder:
+    """An encoder that the tasks of a Python worker share, with the words it knows. If
+    there is a second tokenizer, special tokens are plain text to the first one."""
+    if pieces is None:
+        return WordEncoder(ByteLevelWords(byte_level))
+    return WordEncoder(ByteLevelWords(byte_level, plain_specials=True), PieceWords(pieces))
 
 
 def text_chunks(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[list, list[str]]]:
