@@ -115,10 +115,7 @@ def documents_as_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers meet in each document, the groups as a
-    digest of ``a1,a2|b1;a3|b2,b3``."""
+    digest."""
     aligned = align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    n = F.size("groups").cast("long")
-    written = F.array_join(F.transform("groups", lambda g: F.concat(
-        F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ","))), ";")
-    return aligned.select("doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), "n_best", "count_sum",
-                          F.when(n > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+                          F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))

@@ -12,6 +12,9 @@ from ..sources.workspace import remove_folder
 
 #: Where the tables that this process stored lie.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: Bytes that a task gathers before it writes them. Tasks of wide rows share an executor's memory.
+ROW_GROUP_BYTES = 32 << 20
+
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,7 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, name)
     with _freeing_shuffles(spark):
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path
     return table

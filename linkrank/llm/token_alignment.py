@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,6 @@ from ..session import ship_package
 from .tables import stored
 from .vocabularies import text_chunks, word_encoder
 
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
-
 
 def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens on either side in each group, for two arrays of increasing
@@ -118,6 +117,11 @@ def _count(kind: type):
     return of
 
 
+def _joined(texts: pa.Array, ends: np.ndarray, separator: str) -> pa.Array:
+    """Neighbouring texts joined, from each of ``ends`` to the next."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), texts), separator)
+
+
 def _judge(counts, kind: type):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, total, best = counts.value
@@ -130,11 +134,11 @@ def _judge(counts, kind: type):
                 ids, tokens = _numbers(batch.column(side), kind)
                 ends = np.cumsum(_numbers(batch.column(f"sizes_{side}"), np.uint32)[0], dtype=np.int32)
                 n.append(np.diff(tokens).astype(np.int64))
-                sides.append(pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(ids.astype(np.int32))))
+                sides.append(_joined(pa.array(ids).cast(pa.string()), np.append(np.int32(0), ends), ","))
+            written = _joined(pc.binary_join_element_wise(*sides, "|"), groups.astype(np.int32), ";")
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), *map(pa.array, n),
-                pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.StructArray.from_arrays(sides, ["a", "b"])),
-                pa.array(n_best), pa.array(count_sum)], ["id", "n_a", "n_b", "groups", "n_best", "count_sum"])
+                batch.column("id"), *map(pa.array, n), pa.array(np.diff(groups).astype(np.int64)), written, pa.array(n_best), pa.array(count_sum)],
+                ["id", "n_a", "n_b", "n_groups", "groups", "n_best", "count_sum"])
 
     return of
 
@@ -146,8 +150,8 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, pieces: bytes,
     a sentencepiece model that puts that blank there itself. Strings of special tokens in
     texts are ordinary text.
 
-    Returns one row per input row: the id, ``n_a`` and ``n_b`` tokens, ``groups`` (the ids on
-    both sides), ``n_best`` and ``count_sum``. Two tokens are linked where they end
+    Returns one row per input row: the id, ``n_a`` and ``n_b`` tokens, ``n_groups``, the ids of the
+    groups as ``groups`` (``a1,a2|b1;a3|b2,b3``), ``n_best`` and ``count_sum``. Two tokens are linked where they end
     together, so each group holds one link. A link's count says how often its two ids are
     linked in all texts; ``count_sum`` adds the counts of a text's links, and ``n_best`` are
     those with the highest count of their id of ``pieces``. Null and empty texts, and those
@@ -166,5 +170,5 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, pieces: bytes,
     highest = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, pairs & 0xFFFFFFFF, total)
     judged = aligned.mapInArrow(_judge(send((pairs, total, total == highest[pairs & 0xFFFFFFFF])), kind),
-                                f"id long, n_a long, n_b long, groups {GROUPS}, n_best long, count_sum long")
+                                "id long, n_a long, n_b long, n_groups long, groups string, n_best long, count_sum long")
     return judged.withColumnRenamed("id", id_col)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text encoded at once. A longer text is encoded alone.
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

@@ -88,7 +88,7 @@ def test_tokens_of_odd_texts(spark):
     texts = [None, "", " ", "  two  blanks ", "<|endoftext|> <s>x</s> <0x41>", "a\n\tb\x00c", "ｆｕｌｌ ﬁ é ümläut 漢字 🙂", "a ▁ sign", "x", "x",
              "word " * 50_000]
     docs = spark.createDataFrame([(None if i == 3 else min(i, 8), t, "c") for i, t in enumerate(texts)], "doc_id long, text string, a string")
-    got = Counter((r.n_a, r.n_b, len(r.groups), r.n_best, r.count_sum, digest([(g.a, g.b) for g in r.groups]) if r.n_a < 3000 else None)
+    got = Counter((r.n_a, r.n_b, r.n_groups, r.n_best, r.count_sum, hashlib.sha256(r.groups.encode()).hexdigest() * (r.n_a > 0) if r.n_a < 3000 else None)
                   for r in align_tokenizers(docs, *map(tokenizer_file, FILES)).collect())
     assert got == Counter((a, b, n, best, total, None if groups is None else digest(groups)) for a, b, groups, n, best, total in aligned(texts))
     assert align_tokenizers(docs.limit(0), *map(tokenizer_file, FILES)).count() == 0
