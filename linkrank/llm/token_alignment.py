@@ -99,6 +99,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             yield batch.slice(at, 500)
+    # The worker serves other tasks after this one.
+    pa.default_memory_pool().release_unused()
 
 
 def _links(batch: pa.RecordBatch, kind: type) -> np.ndarray:
