@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .packed import BYTE_CODES, Piece, Rolling, lower_ascii, mixed, packed_texts, word_spans
-from .tables import stored
+from .tables import remove, stored
 
 #: Slots in which words are counted. Words that share a slot count as one; that
 #: only moves them in the order, which any order serves.
@@ -118,30 +118,43 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8,
             "a", "b").agg(F.min("line").alias("first")).select("a", "b", "first.*"), "line-sets")
     rare = sets.where(F.col("n") >= threshold / (1 - threshold) - 1e-6 if threshold < 1 else F.lit(False)).select(
         place.alias("first"), "n", "low", "high", F.posexplode("rarest").alias("at", "word"))
-    x, y = rare.alias("x"), rare.alias("y")
-    # What must be shared, and what can be: the word itself and what follows it in both.
-    need = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-6
-    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
-    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.first") < F.col("y.first"))
-                   & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-6)
-                   & (F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need)
-                   & (differing <= F.col("x.n") + F.col("y.n") - 2 * need))
-    pairs = stored(pairs.select(F.col("x.first").alias("early"), F.col("y.first").alias("late")).distinct(), "line-pairs")
-    both = pairs.join(lines.select(place.alias("late"), F.col("words").alias("v")), "late").join(
-        lines.select(place.alias("early"), F.col("words").alias("w")), "early")
-    shared = F.size(F.array_intersect("v", "w"))
-    similar = both.where(shared >= threshold * (F.size("v") + F.size("w") - shared) - 1e-9).select(
-        "late.*", F.lit(True).alias("late")).distinct()
-
-    firsts = sets.select("a", "b", "doc", "line").join(similar, ["doc", "line"], "left").select(
+    places = lines.select(place.alias("at"), "words")
+
+    def similar(early: DataFrame, late: DataFrame) -> DataFrame:
+        """Places of sets in ``late`` that are similar to one before them in ``early``."""
+        x, y = early.alias("x"), late.alias("y")
+        # What must be shared, and what can be: the word itself and what follows it in both.
+        need = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-6
+        differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+        pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.first") < F.col("y.first"))
+                       & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-6)
+                       & (F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need)
+                       & (differing <= F.col("x.n") + F.col("y.n") - 2 * need))
+        pairs = stored(pairs.select(F.col("x.first").alias("early"), F.col("y.first").alias("late")).distinct(), "line-pairs")
+        both = pairs.join(places.select(F.col("at").alias("late"), F.col("words").alias("v")), "late").join(
+            places.select(F.col("at").alias("early"), F.col("words").alias("w")), "early")
+        shared = F.size(F.array_intersect("v", "w"))
+        found = stored(both.where(shared >= threshold * (F.size("v") + F.size("w") - shared) - 1e-9).select("late").distinct(), "similar-lines")
+        remove(pairs)
+        return found
+
+    # Each set is compared with the first one of each of its rare words before it is with all. In a
+    # large group of similar lines this settles nearly every line, and the group makes no pairs of all its lines.
+    leaders = rare.groupBy("word").agg(F.min(F.struct("first", "n", "low", "high", "at")).alias("lead")).select("word", "lead.*")
+    settled = similar(leaders, rare)
+    rest = rare.join(settled, F.col("first") == F.col("late"), "left_anti")
+    similar_lines = settled.union(similar(rare, rest)).select("late.*", F.lit(True).alias("late"))
+
+    firsts = sets.select("a", "b", "doc", "line").join(similar_lines, ["doc", "line"], "left").select(
         "a", "b", place.alias("first"), "late")
     removed = lines.select("doc", "line", "a", "b").join(firsts, ["a", "b"]).where(
         F.coalesce("late", F.lit(False)) | (place > F.col("first")))
     removed = stored(removed.groupBy("doc").agg(F.collect_set("line").alias("gone")), "removed-lines")
+    remove(lines, sets)
     parts = F.split("text", "\n", -1)
     gone = F.coalesce("gone", F.array().cast("array<bigint>"))
     kept = F.filter(F.transform(parts, lambda t, i: F.struct(t.alias("t"), i.cast("long").alias("i"))), lambda s: ~F.array_contains(gone, s["i"]))
-    return texts.hint("merge").join(removed, "doc", "left").select(
+    return texts.join(removed, "doc", "left").select(
         F.col("doc").alias(id_col), F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_removed"),
         F.array_join(F.transform(kept, lambda s: s["t"]), "\n").alias("text"))
