@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -120,17 +120,16 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8,
         place.alias("first"), "n", "low", "high", F.posexplode("rarest").alias("at", "word"))
     places = lines.select(place.alias("at"), "words")
 
-    def similar(early: DataFrame, late: DataFrame) -> DataFrame:
-        """Places of sets in ``late`` that are similar to one before them in ``early``."""
-        x, y = early.alias("x"), late.alias("y")
-        # What must be shared, and what can be: the word itself and what follows it in both.
-        need = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-6
-        differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
-        pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.first") < F.col("y.first"))
-                       & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-6)
-                       & (F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need)
-                       & (differing <= F.col("x.n") + F.col("y.n") - 2 * need))
-        pairs = stored(pairs.select(F.col("x.first").alias("early"), F.col("y.first").alias("late")).distinct(), "line-pairs")
+    # What must be shared, and what can be: the word itself and what follows it in both.
+    need = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-6
+    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+    possible = ((F.col("x.first") < F.col("y.first")) & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-6)
+                & (F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need)
+                & (differing <= F.col("x.n") + F.col("y.n") - 2 * need))
+
+    def similar(together: DataFrame) -> DataFrame:
+        """Places of the sets ``y`` that are similar to the set ``x`` beside them."""
+        pairs = stored(together.where(possible).select(F.col("x.first").alias("early"), F.col("y.first").alias("late")).distinct(), "line-pairs")
         both = pairs.join(places.select(F.col("at").alias("late"), F.col("words").alias("v")), "late").join(
             places.select(F.col("at").alias("early"), F.col("words").alias("w")), "early")
         shared = F.size(F.array_intersect("v", "w"))
@@ -140,10 +139,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8,
 
     # Each set is compared with the first one of each of its rare words before it is with all. In a
     # large group of similar lines this settles nearly every line, and the group makes no pairs of all its lines.
-    leaders = rare.groupBy("word").agg(F.min(F.struct("first", "n", "low", "high", "at")).alias("lead")).select("word", "lead.*")
-    settled = similar(leaders, rare)
+    row = F.struct("first", "n", "low", "high", "at")
+    leader = F.first(row).over(Window.partitionBy("word").orderBy("first").rowsBetween(Window.unboundedPreceding, 0))
+    settled = similar(rare.select(leader.alias("x"), row.alias("y")))
     rest = rare.join(settled, F.col("first") == F.col("late"), "left_anti")
-    similar_lines = settled.union(similar(rare, rest)).select("late.*", F.lit(True).alias("late"))
+    others = similar(rare.alias("x").join(rest.alias("y"), F.col("x.word") == F.col("y.word")))
+    similar_lines = settled.union(others).select("late.*", F.lit(True).alias("late"))
 
     firsts = sets.select("a", "b", "doc", "line").join(similar_lines, ["doc", "line"], "left").select(
         "a", "b", place.alias("first"), "late")
