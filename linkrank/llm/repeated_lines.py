@@ -26,6 +26,9 @@ from .tables import remove, stored
 #: only moves them in the order, which any order serves.
 SLOTS = 1 << 20
 
+#: Sets that share a rare word are all compared with each other up to this number.
+CROWD = 100
+
 
 def _words(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and line numbers of a piece's words, lines counted through all
@@ -137,11 +140,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8,
         remove(pairs)
         return found
 
-    # Each set is compared with the first one of each of its rare words before it is with all. In a
-    # large group of similar lines this settles nearly every line, and the group makes no pairs of all its lines.
+    # Sets that share a rare word with many are first compared with the first set that has it. In a large
+    # group of similar lines this settles nearly every line, and the group makes no pairs of all its lines.
+    crowded = stored(rare.groupBy("word").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > CROWD).select("word"), "crowded-words")
     row = F.struct("first", "n", "low", "high", "at")
     leader = F.first(row).over(Window.partitionBy("word").orderBy("first").rowsBetween(Window.unboundedPreceding, 0))
-    settled = similar(rare.select(leader.alias("x"), row.alias("y")))
+    settled = similar(rare.join(crowded, "word", "left_semi").select(leader.alias("x"), row.alias("y")))
     rest = rare.join(settled, F.col("first") == F.col("late"), "left_anti")
     others = similar(rare.alias("x").join(rest.alias("y"), F.col("x.word") == F.col("y.word")))
     similar_lines = settled.union(others).select("late.*", F.lit(True).alias("late"))
