@@ -6,8 +6,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
-from linkrank.llm import class_model, queries
+from linkrank.llm import class_model, neighbours, queries
 from linkrank.llm.class_model import score_texts
 from linkrank.llm.languages import predict_languages, typical_grams
 from linkrank.llm.neighbours import nearest_neighbours
@@ -73,6 +74,22 @@ def test_neighbours_in_small_tables(spark):
     assert got == {i: 14 for i in range(15)}
 
 
+def test_neighbours_across_blocks(spark, monkeypatch):
+    vectors = np.random.RandomState(1).normal(size=(300, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[8].tolist()), (301, vectors[9].tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = sorted(nearest_neighbours(df, df.where("vec_id % 20 = 0")).collect())
+    monkeypatch.setattr(neighbours, "VECTORS", 50)
+    monkeypatch.setattr(neighbours, "QUERIES", 4)
+    assert sorted(nearest_neighbours(df, df.where("vec_id % 20 = 0")).collect()) == whole and len(whole) == 15 * 20
+
+
+def test_a_vector_is_compared_in_one_group_for_each_block_of_queries():
+    block = pd.DataFrame({"id": range(1000), "vector": list(np.random.RandomState(2).normal(size=(1000, 16)))})
+    found = neighbours._ranked(20, neighbours.PROBED)(block[:50], block)
+    assert found.groupby("query_id").size().tolist() == [20] * 50
+
+
 def tokens(text):
     return re.findall(r"[^ \t-\r]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")) + [None]
 
