@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from linkrank.operators.clean import split_statements
 from linkrank.operators.edges import line_kinds, parse_edges
 
 LINES = [
@@ -45,3 +46,11 @@ def test_line_kinds_never_fail(spark):
     assert got[5][0] == "iri"
     assert got[6][0] == "other"
     assert got[7] == ("short", 1, None)
+
+
+@pytest.mark.parametrize("parse", [parse_edges, split_statements])
+def test_later_filters_split_no_line_again(spark, parse):
+    df = parse(spark.range(3).selectExpr("id AS line_no", "concat('<a> <p> <b', id, '> .') AS value"))
+    linked = df.where("src IS NOT NULL AND dst LIKE '%1%'").groupBy("src", "dst").count()
+    assert linked._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [r.dst for r in linked.collect()] == ["<b1>"]
