@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from linkrank.operators.edges import parse_edges
+from linkrank.operators.rank import prepare_links, rank_step, send_in_one_read
 from linkrank.plans import jobs, ranking
+from linkrank.sources.tables import link_lines
 
 
 def folders(spark):
@@ -33,3 +36,20 @@ def test_storing_rounds_changes_no_rank(spark, data_dir, scratch):
         got = {x.url: x["rank"] for x in spark.read.parquet(f"{scratch}/ranks/every_k={r.every_k}").collect()}
         assert got == pytest.approx(expected, rel=1e-9)
         assert (r.pages, r.total_rank) == (len(expected), pytest.approx(sum(expected.values()), rel=1e-9))
+
+
+def test_a_plan_of_rounds_not_stored_grows_by_the_same_with_each(spark, data_dir):
+    links = prepare_links(parse_edges(link_lines(spark, f"{data_dir}/sf0.001")), partitions=64)
+    assert links.hot is not None
+    ranks, sizes, steps = links.initial_ranks(), [], []
+    for _ in range(6):
+        ranks = rank_step(links, ranks, send=send_in_one_read)
+        steps.append(ranks)
+        sizes.append(ranks._jdf.queryExecution().analyzed().toString().count("Aggregate ["))
+    assert sizes[5] - sizes[4] == sizes[1] - sizes[0]
+    stored = links.initial_ranks()
+    for _ in range(2):
+        stored = rank_step(links, stored)
+    expected = {r.url: r["rank"] for r in stored.collect()}
+    assert {r.url: r["rank"] for r in steps[1].collect()} == pytest.approx(expected, rel=1e-9)
+    links.release()
