@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .rank import LinkTable, discard, materialize, prepare_links, round_settings, send_along_links
+from .reach import turned
 
 
 def _summed(links: LinkTable, scores: DataFrame, stored: list[DataFrame]) -> DataFrame:
@@ -31,8 +32,7 @@ def hub_authority_scores(edges: DataFrame, rounds: int = 10) -> DataFrame:
     least one). Repeated edges count once. A page without out-links is no hub, one without
     in-links no authority: their scores are 0."""
     ahead = prepare_links(edges, dedup=True)
-    turned = ahead.cold if ahead.hot is None else ahead.cold.unionByName(ahead.hot)
-    back = prepare_links(turned.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "mult"), partitions=ahead.partitions, encode=False, copies="mult")
+    back = turned(ahead)
     hubs = ahead.sources.select(F.col("src").alias("url"), F.lit(1.0).alias("score"))
     stored: list[DataFrame] = []
     for _ in range(max(rounds, 1)):

@@ -1,55 +1,71 @@
 """Which pages reach which along links: distances from a page, and groups of pages that
 reach each other.
 
-Pages are keyed by a 128-bit hash of their name, so rounds move 16-byte keys. A search
-goes on from newly reached pages only. It takes as many rounds as the longest of the
-shortest ways, few in a link graph, and ends when a round reaches nothing new.
+Links are prepared as for ranking: keyed, and kept where their source belongs. A search
+goes on from newly reached pages only, so over all its rounds it moves one key for each
+link at most. It takes as many rounds as the longest of the shortest ways, few in a link
+graph, and ends when a round reaches nothing new.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import Workspace
-from .rank import page_key
+from .rank import LinkTable, discard, materialize, prepare_links, round_settings, send_along_links
 
 
-@dataclass
-class PageGraph:
-    """``pages``: key ``page`` and ``url`` of every page; ``links``: distinct ``src, dst`` keys."""
+def all_links(links: LinkTable) -> DataFrame:
+    """``src, dst, mult`` of every link."""
+    both = links.cold if links.hot is None else links.cold.unionByName(links.hot)
+    return both.select("src", "dst", "mult")
 
-    pages: DataFrame
-    links: DataFrame
 
+def turned(links: LinkTable) -> LinkTable:
+    """The same links, each from its target to its source."""
+    back = all_links(links).select(F.col("dst").alias("src"), F.col("src").alias("dst"), "mult")
+    return prepare_links(back, partitions=links.partitions, encode=False, copies="mult")
 
-def page_graph(edges: DataFrame, work: Workspace) -> PageGraph:
-    """The graph of ``(src, dst)`` edges, stored in ``work``."""
-    pairs = work.store(edges.select("src", "dst").distinct())
-    pages = pairs.select(F.explode(F.array("src", "dst")).alias("url")).distinct().select(page_key(F.col("url")).alias("page"), "url")
-    graph = PageGraph(work.store(pages), work.store(pairs.select(page_key(F.col("src")).alias("src"), page_key(F.col("dst")).alias("dst"))))
-    work.drop(pairs)
-    return graph
 
+def page_names(links: LinkTable) -> DataFrame:
+    """``page``, its key in ``links``, and ``url`` of every page."""
+    if links.names is not None:
+        return links.names.select(F.col("key").alias("page"), F.col("name").alias("url"))
+    return all_links(links).select(F.explode(F.array("src", "dst")).alias("page")).distinct().select("page", F.col("page").alias("url"))
 
-def distances(links: DataFrame, start: DataFrame, work: Workspace) -> DataFrame:
-    """``page`` and ``distance``, the fewest links from any page of ``start``, for every page
-    that can be reached from there."""
-    levels = [work.store(start.select("page", F.lit(0).alias("distance")).distinct())]
-    while levels[-1].count():
-        ahead = links.join(levels[-1], F.col("src") == F.col("page")).select(F.col("dst").alias("page")).distinct()
-        new = ahead.join(work.together(levels), "page", "left_anti")
-        levels.append(work.store(new.select("page", F.lit(len(levels)).alias("distance"))))
-    return work.together(levels)
+
+def distances(links: LinkTable, start: DataFrame, pages: DataFrame) -> DataFrame:
+    """``page`` and ``distance``, the fewest links from any ``page`` of ``start``, for every one of
+    all ``pages``; null for those that can't be reached from there."""
+    with round_settings(start.sparkSession, links.partitions):
+        begun = start.select("page", F.lit(0).alias("distance")).distinct()
+        known = materialize(pages.select("page").repartition(links.partitions, "page").join(begun, "page", "left"))
+        rounds = 0
+        while not (new := known.where(F.col("distance") == rounds)).isEmpty():
+            rounds += 1
+            ahead = send_along_links(links, new.select(F.col("page").alias("url"))).select(F.col("dst").alias("page")).distinct()
+            # Both sides are dealt out by page, so only the keys sent along links have moved.
+            both = known.join(ahead.withColumn("_next", F.lit(rounds)).hint("shuffle_hash"), "page", "left")
+            before, known = known, materialize(both.select("page", F.coalesce("distance", "_next").alias("distance")))
+            discard(before)
+    return known
 
 
-def most_linked(edges: DataFrame) -> str | None:
-    """The target of the most distinct edges, of several the least url."""
-    targets = edges.select("src", "dst").distinct().groupBy("dst").count()
-    first = targets.orderBy(F.desc("count"), "dst").first()
-    return first.dst if first else None
+def most_linked(links: LinkTable) -> DataFrame:
+    """``page`` of the target of the most distinct links, of several the one with the least url."""
+    counts = all_links(links).groupBy(F.col("dst").alias("page")).count()
+    most = counts.agg(F.max("count").alias("count"))
+    return counts.join(F.broadcast(most), "count").join(page_names(links), "page").orderBy("url").select("page").limit(1)
+
+
+def _search(links: DataFrame, start: DataFrame, work: Workspace) -> DataFrame:
+    """``page`` of all pages that ``start`` reaches along ``links``, a few stored ``src, dst`` pairs."""
+    levels = [work.store(start.select("page").distinct())]
+    while not levels[-1].isEmpty():
+        ahead = links.join(levels[-1], F.col("src") == F.col("page")).select(F.col("dst").alias("page")).distinct()
+        levels.append(work.store(ahead.join(work.together(levels), "page", "left_anti")))
+    return work.together(levels)
 
 
 def trim(links: DataFrame, work: Workspace) -> DataFrame:
@@ -68,10 +84,9 @@ def _first_ancestors(links: DataFrame, work: Workspace) -> DataFrame:
     """For every page of ``links`` the first of itself and all pages that reach it: ``page,
     first``. The page with the most in-links comes before all others, so the largest group is
     told apart at once; the rest are in the order of their keys."""
-    hub = links.groupBy("dst").count().orderBy(F.desc("count"), "dst").first().dst
-    is_hub = (F.col("page.h1") == hub.h1) & (F.col("page.h2") == hub.h2)
-    own = F.struct((~is_hub).alias("rest"), F.col("page").alias("root"))
-    pages = work.store(links.select(F.explode(F.array("src", "dst")).alias("page")).distinct().select("page", own.alias("first")))
+    hub = links.groupBy(F.col("dst").alias("page")).count().orderBy(F.desc("count"), "page").limit(1).select("page", F.lit(False).alias("rest"))
+    pages = work.store(links.select(F.explode(F.array("src", "dst")).alias("page")).distinct().join(F.broadcast(hub), "page", "left").select(
+        "page", F.struct(F.coalesce("rest", F.lit(True)).alias("rest"), F.col("page").alias("root")).alias("first")))
     changes = [pages]
     while changes[-1].count():
         told = links.join(changes[-1], F.col("src") == F.col("page")).groupBy(F.col("dst").alias("page")).agg(F.min("first").alias("new"))
@@ -80,24 +95,47 @@ def _first_ancestors(links: DataFrame, work: Workspace) -> DataFrame:
     return work.store(work.together(changes).groupBy("page").agg(F.min("first").alias("first")).select("page", F.col("first.root").alias("first")))
 
 
-def strong_components(graph: PageGraph, work: Workspace) -> DataFrame:
+def _around(links: LinkTable, page: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The group of the one ``page``: all pages that it reaches and that reach it, and the links on
+    which other groups may lie. A group is reached by the page or reaches it as a whole or not at
+    all, so these are the links between pages outside that are alike in both."""
+    back = turned(links)
+    pages = page_names(links)
+    after, before = distances(links, page, pages), distances(back, page, pages)
+    back.release()
+    reached, reaching = (table.select("page", F.col("distance").isNotNull().alias(name)) for table, name in ((after, "reached"), (before, "reaching")))
+    sides = work.store(reached.join(reaching, "page").select("page", F.struct("reached", "reaching").alias("side")))
+    discard(after)
+    discard(before)
+    group = sides.where("side.reached and side.reaching").select("page")
+    left = all_links(links).where("src != dst").select("src", "dst")
+    for end in ("src", "dst"):
+        left = left.join(sides.select(F.col("page").alias(end), F.col("side").alias(f"_{end}")), end)
+    outside = left.where("_src = _dst and not (_src.reached and _src.reaching)")
+    return group, work.store(outside.select("src", "dst"))
+
+
+def strong_components(graph: LinkTable, work: Workspace) -> DataFrame:
     """``page`` and ``root``, a page of its group, for every page that shares a cycle with
     another page.
 
-    Trimming drops all links outside and between cycles that it can. Each page then learns
-    the first page that reaches it. Pages of a group learn the same one, so links between
-    pages that learned different ones go; a group is complete when its first page belongs to
-    it, and is found by a search from that page against the links. What is left starts anew."""
-    links = trim(graph.links.where("src != dst"), work)
-    found = []
+    The group of the most linked page, which holds most of a link graph, is found by a search from
+    that page in both directions. On the links left, trimming drops all outside and between cycles
+    that it can. Each page then learns the first page that reaches it. Pages of a group learn the
+    same one, so links between pages that learned different ones go; a group is complete when its
+    first page belongs to it, and is found by a search from that page against the links. What is
+    left starts anew."""
+    hub = work.store(most_linked(graph))
+    core, links = _around(graph, hub, work)
+    root = F.broadcast(hub.select(F.col("page").alias("root")))
+    found = [work.store(core.crossJoin(root).select("page", "root"))]
+    links = trim(links, work)
     while links.count():
         first = _first_ancestors(links, work)
         there = first.select(F.col("page").alias("dst"), F.col("first").alias("_same"))
         inside = work.store(links.join(first, F.col("src") == F.col("page")).join(there, "dst").where("first = _same").select("src", "dst"))
         back = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        group = distances(back, first.where("page = first"), work).select("page")
+        group = _search(back, first.where("page = first"), work)
         found.append(work.store(first.join(group, "page").select("page", F.col("first").alias("root"))))
         links = trim(inside.join(group.withColumnRenamed("page", "src"), "src", "left_anti"), work)
-    if not found:
-        return graph.pages.select("page", F.col("page").alias("root")).limit(0)
     return work.together(found)
