@@ -25,6 +25,14 @@ def test_a_ranking_leaves_only_its_result(spark, data_dir):
         assert len(folders(spark) - before) == 1 and result.count() > 0
 
 
+def test_comparing_rounds_stores_no_earlier_ranks(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for query, left in ((ranking.rank_round_deltas, 0), (ranking.vertex_survival, 0), (lambda *at: ranking.rank_until_stable(*at, tolerance=1.0), 1)):
+        before = folders(spark)
+        result = query(spark, folder)
+        assert len(folders(spark) - before) == left and result.count() > 0
+
+
 def test_storing_rounds_changes_no_rank(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     expected = {r.url: r["rank"] for r in jobs.rank_links_set(spark, folder).collect()}
