@@ -106,6 +106,18 @@ def test_round_plan_moves_no_link_rows(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_link_table_is_dealt_out_once(spark):
+    links = prepare_links(edges_of(spark, "basic"), dedup=True, partitions=1)
+    plan = links.cold._jdf.queryExecution().executedPlan()
+    while plan.nodeName() != "InMemoryTableScan":
+        plan = plan.children().apply(0)
+    cached = plan.relation().cachedPlan()
+    exchanges, text = _round_exchanges(cached), cached.toString()
+    links.release()
+    # Repeats are dropped and degrees counted where the links lie.
+    assert exchanges == 1, text
+
+
 @pytest.mark.parametrize("dedup", BOTH)
 def test_hashed_keys_give_same_ranks_as_names(spark, dedup):
     edges = edges_of(spark, "dup").unionByName(edges_of(spark, "dangling"))
