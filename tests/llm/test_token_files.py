@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from linkrank.llm import queries, token_files
 from linkrank.llm.token_files import WaveletMatrix
-from linkrank.llm.vocabularies import tokenizer_file
+from linkrank.llm.vocabularies import WORD, split_words, tokenizer_file
 
 
 def encoded(rows):
@@ -32,6 +32,14 @@ def test_wavelet_matrix_answers_as_a_list():
             assert matrix.count(token) == np.count_nonzero(ids == token)
 
 
+def test_texts_part_into_the_words_of_the_pattern():
+    rng = np.random.default_rng(8)
+    signs = np.array(list("  ab\n\t\xa0\u3000\0é"))
+    for size in rng.integers(0, 9, 20_000):
+        text = "".join(rng.choice(signs, size))
+        assert split_words(text) == WORD.findall(text)
+
+
 def test_files_of_a_corpus(spark, data_dir):
     for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
         docs = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
